@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each constant is a query over views named like the tables; tests compare
+the Spark result with DuckDB's.  Kept beside the library as documentation
+of semantics in a second engine."""
+
+ORACLES: dict[str, str] = {}
