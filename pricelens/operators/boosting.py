@@ -1,0 +1,128 @@
+"""Least-absolute-deviation gradient boosting on Spark MLlib trees.
+
+Each round fits an MLlib ``DecisionTreeRegressor`` to the sign of the
+current residuals (the gradient of the absolute error), then sets every
+leaf's value to the exact median residual of its rows, scaled by the
+learning rate.  Rounds are scored on validation rows by SMAPE on prices;
+the strictly best round wins, so the earliest wins a tie.
+
+After every round the tree, the leaf values, the history and the current
+predictions are written below the model folder, so a stopped fit resumes
+from its last finished round with the same round count and best score.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass, field
+
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricelens.functions.prices import inverse_target
+from pricelens.operators.features import load_json, save_json
+from pricelens.operators.metrics import smape_expr
+from pricelens.operators.ranking import exact_quantiles
+
+
+@dataclass
+class BoostState:
+    """Progress of a boosted fit: enough to resume or to predict."""
+    init: float
+    learning_rate: float
+    max_depth: int
+    rounds_done: int = 0
+    best_round: int = 0
+    best_score: float = float("inf")
+    leaf_values: list[dict] = field(default_factory=list)
+    history: list[list[float]] = field(default_factory=list)
+
+
+def _leaf_map(values: dict):
+    items = []
+    for k, v in values.items():
+        items += [F.lit(float(k)), F.lit(float(v))]
+    return F.create_map(*items) if items else F.create_map().cast("map<double,double>")
+
+
+def _apply_tree(df: DataFrame, tree: DecisionTreeRegressionModel, values: dict, lr: float, score: str) -> DataFrame:
+    tree = tree.copy()
+    tree.setLeafCol("_leaf").setPredictionCol("_tree_pred").setFeaturesCol("x")
+    step = F.coalesce(F.element_at(_leaf_map(values), F.col("_leaf")), F.lit(0.0))
+    return tree.transform(df).withColumn(score, F.col(score) + F.lit(lr) * step).drop("_leaf", "_tree_pred")
+
+
+def _smape_on_prices(df: DataFrame, score: str) -> float:
+    p = inverse_target(F.col(score))
+    y = F.expm1(F.col("label"))
+    row = df.agg((100 * F.avg(smape_expr(y, p))).alias("s")).first()
+    return float(row.s) if row and row.s is not None else float("inf")
+
+
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def fit(spark: SparkSession, train: DataFrame, valid: DataFrame, path: str, rounds: int = 10,
+        max_depth: int = 5, learning_rate: float = 0.3, seed: int = 42, patience: int | None = None,
+        resume: bool = True) -> BoostState:
+    """Fit (or continue fitting) on ``train`` (sample_id, x vector, label),
+    scoring rounds on ``valid``.  State goes to ``path``."""
+    state_path = path + "/state.json"
+    state = None
+    if resume:
+        try:
+            state = BoostState(**load_json(spark, state_path))
+        except Exception:
+            state = None
+    if state is None:
+        median = exact_quantiles(train, "label", [0.5]).first()
+        init = float(median.value) if median else 0.0
+        state = BoostState(init=init, learning_rate=learning_rate, max_depth=max_depth)
+        cur = _stage(train.withColumn("score", F.lit(init)), f"{path}/scores/train/0")
+        cur_v = _stage(valid.withColumn("score", F.lit(init)), f"{path}/scores/valid/0")
+    else:
+        cur = spark.read.parquet(f"{path}/scores/train/{state.rounds_done}")
+        cur_v = spark.read.parquet(f"{path}/scores/valid/{state.rounds_done}")
+
+    since_best = 0
+    for m in range(state.rounds_done + 1, rounds + 1):
+        resid = cur.withColumn("_r", F.col("label") - F.col("score")).withColumn("_g", F.signum("_r"))
+        tree = DecisionTreeRegressor(featuresCol="x", labelCol="_g", maxDepth=state.max_depth, seed=seed,
+                                     leafCol="_leaf", predictionCol="_tree_pred").fit(resid)
+        leaves = tree.transform(resid)
+        med = exact_quantiles(leaves, "_r", [0.5], by=["_leaf"]).collect()
+        values = {str(r["_leaf"]): float(r["value"]) for r in med}
+        tree.write().overwrite().save(f"{path}/trees/{m}")
+        num_values = {float(k): v for k, v in values.items()}
+        cur = _stage(_apply_tree(cur, tree, num_values, state.learning_rate, "score"), f"{path}/scores/train/{m}")
+        cur_v = _stage(_apply_tree(cur_v, tree, num_values, state.learning_rate, "score"), f"{path}/scores/valid/{m}")
+        score = _smape_on_prices(cur_v, "score")
+        state.leaf_values.append(values)
+        state.history.append([m, score])
+        state.rounds_done = m
+        if score < state.best_score:
+            state.best_score, state.best_round, since_best = score, m, 0
+        else:
+            since_best += 1
+        save_json(spark, asdict(state), state_path)
+        if patience is not None and since_best >= patience:
+            break
+    return state
+
+
+def predict(spark: SparkSession, df: DataFrame, path: str, state: BoostState, upto: int | None = None,
+            out: str = "p_log") -> DataFrame:
+    """Log-price prediction with the first ``upto`` rounds (default: best)."""
+    upto = state.best_round if upto is None else upto
+    scored = df.withColumn(out, F.lit(state.init))
+    for m in range(1, upto + 1):
+        tree = DecisionTreeRegressionModel.load(f"{path}/trees/{m}")
+        values = {float(k): v for k, v in state.leaf_values[m - 1].items()}
+        scored = _apply_tree(scored, tree, values, state.learning_rate, out)
+    return scored
+
+
+def load_state(spark: SparkSession, path: str) -> BoostState:
+    return BoostState(**load_json(spark, path + "/state.json"))

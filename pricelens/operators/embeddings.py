@@ -32,7 +32,9 @@ def pack(df: DataFrame, key: str = "sample_id", prefix: str = "embedding_") -> D
     cols = embedding_columns(df, prefix)
     if not cols:
         raise ValueError("no embedding_ columns")
-    arr = F.array(*[F.col(c).cast("float") for c in cols])
+    # One SQL expression instead of one Column object per position keeps
+    # plan construction cheap for 512 or 2048 positions.
+    arr = F.expr("array(" + ", ".join(f"CAST(`{c}` AS FLOAT)" for c in cols) + ")")
     return df.select(key, F.transform(arr, _finite_or_null).alias("embedding"))
 
 
@@ -55,7 +57,7 @@ def quality(wide: DataFrame, catalog_ids: DataFrame, key: str = "sample_id",
             prefix: str = "embedding_") -> DataFrame:
     """Per vector id: rows, non-finite positions, all-zero flag, catalog owner."""
     cols = embedding_columns(wide, prefix)
-    arr = F.array(*[F.col(c).cast("double") for c in cols])
+    arr = F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in cols) + ")")
     per_row = wide.select(
         key,
         F.size(F.filter(arr, lambda x: F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))).alias("_nf"),
