@@ -24,9 +24,11 @@ def _train(spark, folder, cols=None) -> DataFrame:
     return train_rows(spark, folder, cols)
 
 
-def _priced_text(spark, folder) -> DataFrame:
+def _priced_text(spark, folder, measures: DataFrame | None = None) -> DataFrame:
     """Distinct training rows with text measures and the parsed price,
     written once so the report's aggregates do not rescan the texts."""
+    if measures is not None:
+        return measures
     return materialize(_measures(spark, folder), "measures")
 
 
@@ -52,9 +54,9 @@ def length_bins(spark: SparkSession, folder: str) -> DataFrame:
     return P.cut_equal_width(measured, "n_chars").select("sample_id", "n_chars", "bin_index", "length_bin")
 
 
-def price_by_length_bin(spark: SparkSession, folder: str) -> DataFrame:
+def price_by_length_bin(spark: SparkSession, folder: str, measures: DataFrame | None = None) -> DataFrame:
     """Price mean, median, sample std and count per text-length bin."""
-    rows = _priced_text(spark, folder).where(F.col("has_text"))
+    rows = _priced_text(spark, folder, measures).where(F.col("has_text"))
     binned = P.cut_equal_width(rows.select("n_chars", "price"), "n_chars")
     return P.price_by_length_bin(binned, "price")
 
@@ -86,9 +88,9 @@ def missingness_map(spark: SparkSession, folder: str, blocks: int = 100) -> Data
     return P.missingness_map(_train(spark, folder), "sample_id", blocks)
 
 
-def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, folder: str, measures: DataFrame | None = None) -> DataFrame:
     """Count, mean, std, min, quartiles, max of price, length and word count."""
-    rows = _priced_text(spark, folder)
+    rows = _priced_text(spark, folder, measures)
     return P.describe_numeric(rows, {"price": F.col("price"), "n_chars": F.col("n_chars"),
                                      "n_words": F.col("n_words")})
 
@@ -104,40 +106,40 @@ def price_quantile_profile(spark: SparkSession, folder: str) -> DataFrame:
     return P.quantile_profile(t, "price")
 
 
-def price_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
+def price_histogram(spark: SparkSession, folder: str, bins: int = 50, measures: DataFrame | None = None) -> DataFrame:
     """Fifty equal-width bins of price, log price, length and word count."""
-    rows = _priced_text(spark, folder)
+    rows = _priced_text(spark, folder, measures)
     lp = F.log1p(F.col("price"))
     finite_lp = F.when(~F.isnan(lp) & (F.abs(lp) != F.lit(float("inf"))), lp)
     return P.histogram(rows, {"price": F.col("price"), "log1p_price": finite_lp,
                               "n_chars": F.col("n_chars"), "n_words": F.col("n_words")}, bins)
 
 
-def price_box_stats_by_length(spark: SparkSession, folder: str) -> DataFrame:
+def price_box_stats_by_length(spark: SparkSession, folder: str, measures: DataFrame | None = None) -> DataFrame:
     """Box-plot statistics of price overall and per text-length bin."""
-    rows = _priced_text(spark, folder).where(F.col("has_text"))
+    rows = _priced_text(spark, folder, measures).where(F.col("has_text"))
     binned = P.cut_equal_width(rows.select("n_chars", "price"), "n_chars")
     grouped = binned.select(F.explode(F.array(F.lit("All"), F.col("length_bin"))).alias("group"), "price")
     return P.box_stats(grouped, "price", "group")
 
 
-def text_length_stats(spark: SparkSession, folder: str) -> DataFrame:
+def text_length_stats(spark: SparkSession, folder: str, measures: DataFrame | None = None) -> DataFrame:
     """Mean/min/max characters and mean words over training texts."""
-    rows = _priced_text(spark, folder).where(F.col("has_text"))
+    rows = _priced_text(spark, folder, measures).where(F.col("has_text"))
     return P.text_stats(rows)
 
 
-def price_text_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def price_text_correlations(spark: SparkSession, folder: str, measures: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of price, length and word count, all nine pairs."""
-    rows = _priced_text(spark, folder).select(
+    rows = _priced_text(spark, folder, measures).select(
         F.col("price").alias("price"), F.col("n_chars").cast("double").alias("n_chars"),
         F.col("n_words").cast("double").alias("n_words"))
     return P.correlation_matrix(rows, ["price", "n_chars", "n_words"])
 
 
-def length_price_density(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
+def length_price_density(spark: SparkSession, folder: str, bins: int = 50, measures: DataFrame | None = None) -> DataFrame:
     """Grid counts behind the length/price and words/price scatter plots."""
-    rows = _priced_text(spark, folder).where(F.col("has_text") & F.col("price").isNotNull())
+    rows = _priced_text(spark, folder, measures).where(F.col("has_text") & F.col("price").isNotNull())
     return P.scatter_density(rows, {"n_chars": F.col("n_chars"), "n_words": F.col("n_words")},
                              F.col("price"), bins)
 
@@ -221,23 +223,36 @@ def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every section of the exploratory report, by name."""
+    """Every section of the exploratory report, by name.  The per-row text
+    measures are computed and written once and shared by all sections."""
+    m = _priced_text(spark, folder)
     return {
         "overview": table_overview(spark, folder),
         "missing": missing_report(spark, folder),
         "missingness_map": missingness_map(spark, folder),
-        "numeric": describe_numeric(spark, folder),
+        "numeric": describe_numeric(spark, folder, measures=m),
         "categorical": describe_categorical(spark, folder),
         "price_quantiles": price_quantile_profile(spark, folder),
-        "histograms": price_histogram(spark, folder),
-        "box_stats": price_box_stats_by_length(spark, folder),
-        "text": text_length_stats(spark, folder),
+        "histograms": price_histogram(spark, folder, measures=m),
+        "box_stats": price_box_stats_by_length(spark, folder, measures=m),
+        "text": text_length_stats(spark, folder, measures=m),
         "attributes": attribute_presence(spark, folder),
         "informative_attributes": informative_attribute_values(spark, folder),
         "top_units": top_units(spark, folder),
         "top_words": top_words(spark, folder),
-        "correlations": price_text_correlations(spark, folder),
-        "price_by_length": price_by_length_bin(spark, folder),
+        "correlations": price_text_correlations(spark, folder, measures=m),
+        "price_by_length": price_by_length_bin(spark, folder, measures=m),
         "price_bands": price_band_counts(spark, folder),
-        "density": length_price_density(spark, folder),
+        "density": length_price_density(spark, folder, measures=m),
     }
+
+
+def profile_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole exploratory report as one table: one row per result row of
+    each section, with the section name and the row as JSON."""
+    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row"))
+             for name, df in profile_tables(spark, folder).items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
