@@ -36,7 +36,10 @@ def bucket_of(keys: Sequence[str], n_buckets: int):
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _exists(spark, path + "/_SUCCESS"):
+    """The table, or None before its first upsert.  (Dynamic partition
+    overwrites leave no root _SUCCESS marker, so the folder itself is the
+    test; a half-applied first batch is completed by its replay.)"""
+    if not _exists(spark, path):
         return None
     return spark.read.parquet(path)
 
@@ -57,13 +60,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
             merged = old.join(upd.select(*keys), keys, "left_anti").unionByName(upd)
         merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    conf_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf_key, "static")
-    spark.conf.set(conf_key, "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-    finally:
-        spark.conf.set(conf_key, previous)
+    # Replace only the bucket partitions present in the staged rows.
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(path))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
