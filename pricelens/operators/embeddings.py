@@ -55,13 +55,14 @@ def check_unique(vectors: DataFrame, key: str = "sample_id") -> None:
 
 def quality(wide: DataFrame, catalog_ids: DataFrame, key: str = "sample_id",
             prefix: str = "embedding_") -> DataFrame:
-    """Per vector id: rows, non-finite positions, all-zero flag, catalog owner."""
+    """Per vector id: rows, non-finite positions (NaN, infinite or missing),
+    all-zero flag, catalog owner."""
     cols = embedding_columns(wide, prefix)
     arr = F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in cols) + ")")
     per_row = wide.select(
         key,
-        F.size(F.filter(arr, lambda x: F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))).alias("_nf"),
-        F.forall(arr, lambda x: x == 0).alias("_zero"))
+        F.size(F.filter(arr, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))).alias("_nf"),
+        F.forall(arr, lambda x: F.coalesce(x == 0, F.lit(False))).alias("_zero"))
     per_id = per_row.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("_nf").alias("n_nonfinite"), F.min(F.col("_zero").cast("int")).alias("_z"))
     owned = catalog_ids.select(key).distinct().withColumn("_in", F.lit(True))

@@ -17,11 +17,16 @@ def smape_expr(y, p, eps: float = SMAPE_EPS):
     return F.abs(p - y) / ((F.abs(y) + F.abs(p)) / 2 + F.lit(eps))
 
 
+def _as_nan(c):
+    """A missing price orders and compares like NaN (the largest double)."""
+    return F.coalesce(c, F.lit(float("nan")))
+
+
 def latest_predictions(sub: DataFrame) -> DataFrame:
     """One prediction per (submission_id, sample_id): the latest
-    submitted_at, ties to the larger price (NaN counts as largest)."""
+    submitted_at, ties to the larger price (NaN or missing counts as largest)."""
     return sub.groupBy("submission_id", "sample_id").agg(
-        F.max(F.struct("submitted_at", "price")).alias("_l"),
+        F.max(F.struct("submitted_at", _as_nan(F.col("price")).alias("_o"), "price")).alias("_l"),
         F.min("submitted_at").alias("first_at")).select(
         "submission_id", "sample_id", F.col("_l.price").alias("price"), "first_at")
 
@@ -111,10 +116,12 @@ def validate(sub: DataFrame, test_ids: DataFrame) -> DataFrame:
 
 
 def duplicate_predictions(sub: DataFrame) -> DataFrame:
-    """(submission_id, sample_id) with two or more rows."""
+    """(submission_id, sample_id) with two or more rows; NaN and missing
+    prices count as one value."""
     return sub.groupBy("submission_id", "sample_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("price").alias("n_prices"),
-        F.max(F.struct("submitted_at", "price")).alias("_l")).where(F.col("n_rows") >= 2).select(
+        F.count_distinct(_as_nan(F.col("price"))).alias("n_prices"),
+        F.max(F.struct("submitted_at", _as_nan(F.col("price")).alias("_o"), "price")).alias("_l"),
+    ).where(F.col("n_rows") >= 2).select(
         "submission_id", "sample_id", F.col("n_rows").cast("bigint").alias("n_rows"),
         F.col("n_prices").cast("bigint").alias("n_prices"), F.col("_l.price").alias("last_price"))
