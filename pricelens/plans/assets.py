@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions import links as L
+from pricelens.functions.sql_text import strip_sql
 from pricelens.operators import assets as A
 from pricelens.operators import upsert as U
 from pricelens.session import fresh_path, materialize
@@ -150,3 +151,37 @@ def summary_document(df: DataFrame) -> str:
     """The one-row summary as a JSON string (for printing)."""
     row = df.first()
     return json.dumps(row.asDict(recursive=True), indent=2)
+
+
+# Reference SQL (DuckDB, over views named like the tables) for queries whose
+# result can be stated exactly; tests compare each query with its SQL.
+
+FETCH_STATS_BY_RUN_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT * FROM fetch_log
+), kept AS (
+  SELECT * FROM a WHERE {strip_sql('url')} <> ''
+)
+SELECT run_id, count(*) AS total,
+       count(*) FILTER (WHERE status IN ('ok', 'exists')) AS successful,
+       count(*) FILTER (WHERE status NOT IN ('ok', 'exists')) AS failed,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE status IN ('ok', 'exists')) / count(*) END AS success_rate
+FROM kept GROUP BY run_id
+"""
+
+FETCH_FAILURES_BY_HOST_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT * FROM fetch_log
+), h AS (
+  SELECT run_id, status, lower({strip_sql('url')}) AS u FROM a
+)
+SELECT run_id,
+       CASE WHEN strpos(u, '://') > 0
+            THEN regexp_extract(substr(u, strpos(u, '://') + 3), '^[^/?]*') END AS host,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE status NOT IN ('ok', 'exists')) AS failed,
+       count(*) FILTER (WHERE status = 'timeout') AS timeouts,
+       count(*) FILTER (WHERE status = 'http_404') AS not_found
+FROM h GROUP BY ALL
+"""

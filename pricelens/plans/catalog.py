@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import links as L
 from pricelens.functions.attributes import model_attributes
 from pricelens.functions.prices import parse_price
+from pricelens.functions.sql_text import DISTINCT_TEST, DISTINCT_TRAIN
 from pricelens.functions.text import strip_ws
 from pricelens.functions.text import clean_text as join_tokens
 from pricelens.functions.text import tokenize as model_tokens
@@ -264,3 +265,39 @@ def ingest_catalog(spark: SparkSession, folder: str, out: str | None = None) ->
     typed.write.mode("overwrite").partitionBy("split").parquet(out)
     back = spark.read.parquet(out)
     return back.select("sample_id", "split", "catalog_content", "image_link", "price")
+
+
+# Reference SQL (DuckDB, over views named like the tables) for queries whose
+# result can be stated exactly; tests compare each query with its SQL.
+
+LINK_COVERAGE_SQL = f"""
+SELECT 'train' AS split, count(*) AS n_rows, true AS has_link_column,
+       count(DISTINCT image_link) AS n_distinct_links,
+       count(*) FILTER (WHERE image_link IS NULL) AS n_missing_links
+FROM {DISTINCT_TRAIN}
+UNION ALL
+SELECT 'test', count(*), true, count(DISTINCT image_link),
+       count(*) FILTER (WHERE image_link IS NULL)
+FROM {DISTINCT_TEST}
+"""
+
+_FETCHABLE = "(starts_with(image_link, 'http://') OR starts_with(image_link, 'https://'))"
+
+HTTP_LINKS_SQL = f"""
+SELECT DISTINCT 'train' AS split, sample_id, image_link FROM train_products WHERE {_FETCHABLE}
+UNION ALL
+SELECT DISTINCT 'test', sample_id, image_link FROM test_products WHERE {_FETCHABLE}
+"""
+
+DISTINCT_LINKS_BY_SPLIT_SQL = f"""
+SELECT 'train' AS split, image_link, count(DISTINCT sample_id) AS n_products
+FROM train_products WHERE {_FETCHABLE} GROUP BY image_link
+UNION ALL
+SELECT 'test', image_link, count(DISTINCT sample_id)
+FROM test_products WHERE {_FETCHABLE} GROUP BY image_link
+"""
+
+COMPLETE_TRAINING_ROWS_SQL = f"""
+SELECT sample_id, catalog_content, price FROM {DISTINCT_TRAIN}
+WHERE catalog_content IS NOT NULL AND price IS NOT NULL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.attributes import profile_attributes
 from pricelens.functions.prices import log_target, parse_price
+from pricelens.functions.sql_text import DISTINCT_TRAIN, log_target_sql, n_chars_sql, n_words_sql, parse_price_sql
 from pricelens.functions.text import n_chars, n_words
 from pricelens.functions.text import tokenize_alpha as alpha_words
 from pricelens.operators import profile as P
@@ -256,3 +257,65 @@ def profile_catalog(spark: SparkSession, folder: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB, over views named like the tables) for queries whose
+# result can be stated exactly; tests compare each query with its SQL.
+
+TEXT_METRICS_SQL = f"""
+SELECT sample_id, {n_chars_sql('catalog_content')} AS n_chars,
+       {n_words_sql('catalog_content')} AS n_words
+FROM {DISTINCT_TRAIN}
+"""
+
+TEXT_LENGTH_STATS_SQL = f"""
+WITH m AS (
+  SELECT {n_chars_sql('catalog_content')} AS n_chars, {n_words_sql('catalog_content')} AS n_words
+  FROM {DISTINCT_TRAIN} WHERE catalog_content IS NOT NULL
+)
+SELECT count(*) AS n_texts, avg(n_chars) AS mean_chars, min(n_chars) AS min_chars,
+       max(n_chars) AS max_chars, avg(n_words) AS mean_words
+FROM m
+"""
+
+LOG_PRICE_TARGET_SQL = f"""
+WITH p AS (SELECT sample_id, {parse_price_sql('price')} AS price FROM {DISTINCT_TRAIN})
+SELECT sample_id, price, {log_target_sql('price')} AS label FROM p
+"""
+
+_TRAIN_COLUMNS = ["sample_id", "catalog_content", "image_link", "price"]
+
+MISSING_REPORT_SQL = f"""
+WITH t AS (SELECT * FROM {DISTINCT_TRAIN}), per_column AS (
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, {i} AS pos, count(*) - count({c}) AS n_missing, count(*) AS n FROM t"
+    for i, c in enumerate(_TRAIN_COLUMNS))}
+)
+SELECT CAST(row_number() OVER (ORDER BY n_missing DESC, pos) AS INTEGER) AS rank, column_name,
+       n_missing, CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * n_missing / n END AS pct_missing
+FROM per_column
+"""
+
+_MEASURES = ["price", "n_chars", "n_words"]
+
+PRICE_TEXT_CORRELATIONS_SQL = f"""
+WITH m AS (
+  SELECT {parse_price_sql('price')} AS price,
+         CAST({n_chars_sql('catalog_content')} AS DOUBLE) AS n_chars,
+         CAST({n_words_sql('catalog_content')} AS DOUBLE) AS n_words
+  FROM {DISTINCT_TRAIN}
+)
+{' UNION ALL '.join(
+    f"SELECT '{x}' AS x, '{y}' AS y, count(*) AS n, "
+    f"CASE WHEN count(*) < 2 OR var_pop({x}) = 0 OR var_pop({y}) = 0 THEN NULL ELSE corr({x}, {y}) END AS r "
+    f"FROM m WHERE {x} IS NOT NULL AND {y} IS NOT NULL"
+    for x in _MEASURES for y in _MEASURES)}
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT * FROM {DISTINCT_TRAIN} ORDER BY sample_id LIMIT 5
+"""
+
+NUMBER_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY sample_id) AS row_number, sample_id FROM test_products
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.prices import inverse_target, parse_price
+from pricelens.functions.sql_text import DISTINCT_TRAIN, bad_price_sql, is_nan_sql, log_target_sql, parse_price_sql
 from pricelens.operators import metrics as M
 from pricelens.operators.ranking import seeded_hash
 from pricelens.session import fresh_path
@@ -101,3 +102,84 @@ def random_price_baseline(spark: SparkSession, folder: str, lo: float = 5.0, hi:
     out = out or fresh_path(spark, "baseline")
     write_predictions_csv(pred, out)
     return spark.read.schema("sample_id bigint, price double").option("header", True).csv(out)
+
+
+# Reference SQL (DuckDB, over views named like the tables) for queries whose
+# result can be stated exactly; tests compare each query with its SQL.
+
+# Latest row per (submission_id, sample_id), ties to the larger price with a
+# NaN or missing price counted as the largest; pairs with the parsed truth.
+_PAIRS = f"""
+latest AS (
+  SELECT submission_id, sample_id, price AS p FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY submission_id, sample_id
+      ORDER BY submitted_at DESC, coalesce(price, 'NaN'::DOUBLE) DESC) AS rn
+    FROM submissions) WHERE rn = 1
+), truth AS (
+  SELECT sample_id, {parse_price_sql('price')} AS y FROM {DISTINCT_TRAIN}
+), pairs AS (
+  SELECT l.submission_id, l.sample_id, l.p, t.y,
+         {log_target_sql('l.p')} AS lp, {log_target_sql('t.y')} AS ly
+  FROM latest l JOIN truth t USING (sample_id)
+  WHERE t.y IS NOT NULL AND l.p IS NOT NULL AND NOT {is_nan_sql('l.p')}
+)"""
+
+SUBMISSION_SMAPE_SQL = f"""
+WITH {_PAIRS}, ids AS (
+  SELECT submission_id, count(*) AS n_ids FROM latest GROUP BY submission_id
+)
+SELECT s.submission_id, s.n_pairs, i.n_ids - s.n_pairs AS n_unscored, s.smape
+FROM (SELECT submission_id, count(*) AS n_pairs,
+             100 * avg(abs(p - y) / ((abs(y) + abs(p)) / 2 + 0.00001)) AS smape
+      FROM pairs GROUP BY submission_id) s
+JOIN ids i USING (submission_id)
+"""
+
+SUBMISSION_LOG_ERRORS_SQL = f"""
+WITH {_PAIRS}
+SELECT submission_id, count(*) AS n_pairs, avg(abs(lp - ly)) AS mae,
+       avg((lp - ly) * (lp - ly)) AS mse
+FROM pairs GROUP BY submission_id
+"""
+
+FIT_PRICE_CALIBRATION_SQL = f"""
+WITH {_PAIRS}, xy AS (
+  SELECT submission_id, least(greatest(lp, -20.0), 20.0) AS x, ly AS y FROM pairs
+)
+SELECT submission_id, count(*) AS n_pairs,
+       CASE WHEN min(x) = max(x) THEN 0.0 ELSE regr_slope(y, x) END AS a,
+       CASE WHEN min(x) = max(x) THEN avg(y) ELSE regr_intercept(y, x) END AS b
+FROM xy GROUP BY submission_id
+"""
+
+VALIDATE_SUBMISSION_SQL = f"""
+WITH ids AS (
+  SELECT DISTINCT sample_id FROM test_products
+), n AS (
+  SELECT count(*) AS n_test_ids FROM ids
+), per_id AS (
+  SELECT submission_id, sample_id, count(*) AS n FROM submissions GROUP BY ALL
+), counts AS (
+  SELECT p.submission_id,
+         count(*) FILTER (WHERE i.sample_id IS NULL) AS n_unknown,
+         count(*) FILTER (WHERE i.sample_id IS NOT NULL) AS n_known,
+         count(*) FILTER (WHERE p.n >= 2) AS n_duplicated
+  FROM per_id p LEFT JOIN ids i USING (sample_id) GROUP BY p.submission_id
+), bad AS (
+  SELECT submission_id,
+         count(*) FILTER (WHERE {bad_price_sql('price')}) AS n_bad_price
+  FROM submissions GROUP BY submission_id
+)
+SELECT c.submission_id, n.n_test_ids, n.n_test_ids - c.n_known AS n_missing, c.n_unknown,
+       c.n_duplicated, b.n_bad_price,
+       (n.n_test_ids - c.n_known = 0 AND c.n_unknown = 0 AND c.n_duplicated = 0
+        AND b.n_bad_price = 0) AS valid
+FROM counts c JOIN bad b USING (submission_id) CROSS JOIN n
+"""
+
+SUBMISSION_DUPLICATES_SQL = """
+SELECT submission_id, sample_id, count(*) AS n_rows, count(DISTINCT coalesce(price, 'NaN'::DOUBLE)) AS n_prices,
+       first(price ORDER BY submitted_at DESC, coalesce(price, 'NaN'::DOUBLE) DESC) AS last_price
+FROM submissions GROUP BY submission_id, sample_id HAVING count(*) >= 2
+"""
