@@ -185,3 +185,35 @@ SELECT run_id,
        count(*) FILTER (WHERE status = 'http_404') AS not_found
 FROM h GROUP BY ALL
 """
+
+LATEST_FETCH_STATUS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM fetch_log)
+SELECT split, filename,
+       first(url ORDER BY attempted_at DESC, attempt_id DESC) AS url,
+       first(status ORDER BY attempted_at DESC, attempt_id DESC) AS status,
+       first(bytes ORDER BY attempted_at DESC, attempt_id DESC) AS bytes,
+       max(attempted_at) AS attempted_at,
+       count(*) AS n_attempts,
+       first(status ORDER BY attempted_at DESC, attempt_id DESC) IN ('ok', 'exists') AS on_disk
+FROM a GROUP BY split, filename
+"""
+
+PRODUCT_FETCH_STATUS_SQL = """
+WITH products AS (
+  SELECT DISTINCT 'train' AS split, sample_id, image_link FROM train_products
+  WHERE image_link IS NOT NULL AND image_link <> ''
+  UNION ALL
+  SELECT DISTINCT 'test', sample_id, image_link FROM test_products
+  WHERE image_link IS NOT NULL AND image_link <> ''
+), a AS (
+  SELECT DISTINCT * FROM fetch_log
+), per_link AS (
+  SELECT split, url,
+         first(status ORDER BY attempted_at DESC, attempt_id DESC) AS status,
+         max(attempted_at) AS attempted_at, count(*) AS n_attempts
+  FROM a GROUP BY split, url
+)
+SELECT p.split, p.sample_id, coalesce(l.status, 'never_tried') AS status, l.attempted_at,
+       coalesce(l.n_attempts, 0) AS n_attempts
+FROM products p LEFT JOIN per_link l ON l.split = p.split AND l.url = p.image_link
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import links as L
 from pricelens.functions.attributes import model_attributes
 from pricelens.functions.prices import parse_price
-from pricelens.functions.sql_text import DISTINCT_TEST, DISTINCT_TRAIN
+from pricelens.functions.sql_text import DISTINCT_TEST, DISTINCT_TRAIN, parse_price_sql
 from pricelens.functions.text import strip_ws
 from pricelens.functions.text import clean_text as join_tokens
 from pricelens.functions.text import tokenize as model_tokens
@@ -301,3 +301,47 @@ COMPLETE_TRAINING_ROWS_SQL = f"""
 SELECT sample_id, catalog_content, price FROM {DISTINCT_TRAIN}
 WHERE catalog_content IS NOT NULL AND price IS NOT NULL
 """
+
+PARSE_PRICES_SQL = f"""
+SELECT sample_id, price FROM (
+  SELECT sample_id, {parse_price_sql('price')} AS price FROM {DISTINCT_TRAIN}
+) WHERE price IS NOT NULL
+"""
+
+TRIM_PRICE_OUTLIERS_SQL = f"""
+WITH p AS (
+  SELECT sample_id, {parse_price_sql('price')} AS price
+  FROM {DISTINCT_TRAIN} WHERE catalog_content IS NOT NULL
+), kept AS (
+  SELECT * FROM p WHERE price IS NOT NULL
+), band AS (
+  SELECT quantile_cont(price, 0.01) AS lo, quantile_cont(price, 0.99) AS hi FROM kept
+)
+SELECT sample_id, price FROM kept CROSS JOIN band WHERE price >= lo AND price <= hi
+"""
+
+# The stored file name of a link: its last non-empty '/' segment, or a
+# hashed name when that segment has no '.'.
+_FILENAME = ("CASE WHEN strpos(list_filter(string_split(url, '/'), lambda s: s <> '')[-1], '.') > 0 "
+             "THEN list_filter(string_split(url, '/'), lambda s: s <> '')[-1] "
+             "ELSE 'image_' || md5(url) || '.jpg' END")
+
+_SPLIT_LINKS = f"""
+split_links AS (
+  SELECT DISTINCT 'train' AS split, image_link AS url FROM train_products WHERE {_FETCHABLE}
+  UNION ALL
+  SELECT DISTINCT 'test', image_link FROM test_products WHERE {_FETCHABLE}
+)"""
+
+LINK_FILENAMES_SQL = f"""
+WITH {_SPLIT_LINKS}
+SELECT url, {_FILENAME} AS filename FROM (SELECT DISTINCT url FROM split_links)
+"""
+
+FILENAME_COLLISIONS_SQL = f"""
+WITH {_SPLIT_LINKS}, named AS (
+  SELECT split, url, {_FILENAME} AS filename FROM split_links
+)
+SELECT split, filename, count(DISTINCT url) AS n_links, min(url) AS chosen_url
+FROM named GROUP BY split, filename HAVING count(DISTINCT url) >= 2
+"""

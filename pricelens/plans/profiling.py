@@ -319,3 +319,31 @@ SELECT * FROM {DISTINCT_TRAIN} ORDER BY sample_id LIMIT 5
 NUMBER_ROWS_SQL = """
 SELECT row_number() OVER (ORDER BY sample_id) AS row_number, sample_id FROM test_products
 """
+
+LENGTH_BINS_SQL = f"""
+WITH m AS (
+  SELECT sample_id, {n_chars_sql('catalog_content')} AS n_chars
+  FROM {DISTINCT_TRAIN} WHERE catalog_content IS NOT NULL
+), e AS (
+  SELECT min(n_chars) AS mn, max(n_chars) AS mx FROM m
+), b AS (
+  SELECT sample_id, n_chars, CAST(CASE WHEN mn = mx THEN 2 ELSE
+    {' + '.join(f"CAST(n_chars > mn + (mx - mn) / 5.0 * {k} AS INTEGER)" for k in range(1, 5))}
+  END AS INTEGER) AS bin_index FROM m CROSS JOIN e
+)
+SELECT sample_id, n_chars, bin_index,
+       ['Very Short', 'Short', 'Medium', 'Long', 'Very Long'][bin_index + 1] AS length_bin
+FROM b
+"""
+
+PRICE_BAND_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT {parse_price_sql('price')} AS v FROM {DISTINCT_TRAIN}
+), bands(band_index, band, lo, hi) AS (
+  VALUES (0, '0-10', 0.0, 10.0), (1, '10-50', 10.0, 50.0), (2, '50-100', 50.0, 100.0),
+         (3, '100-500', 100.0, 500.0), (4, '500+', 500.0, 'inf'::DOUBLE)
+)
+SELECT CAST(band_index AS INTEGER) AS band_index, band, count(p.v) AS n
+FROM bands LEFT JOIN p ON p.v > bands.lo AND p.v <= bands.hi
+GROUP BY band_index, band
+"""

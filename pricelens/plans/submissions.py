@@ -183,3 +183,25 @@ SELECT submission_id, sample_id, count(*) AS n_rows, count(DISTINCT coalesce(pri
        first(price ORDER BY submitted_at DESC, coalesce(price, 'NaN'::DOUBLE) DESC) AS last_price
 FROM submissions GROUP BY submission_id, sample_id HAVING count(*) >= 2
 """
+
+SELECT_BEST_CANDIDATE_SQL = f"""
+WITH {_PAIRS}, scores AS (
+  SELECT submission_id, 100 * avg(abs(p - y) / ((abs(y) + abs(p)) / 2 + 0.00001)) AS smape
+  FROM pairs GROUP BY submission_id
+), times AS (
+  SELECT submission_id, min(submitted_at) AS t FROM submissions GROUP BY submission_id
+), ranked AS (
+  SELECT s.submission_id, s.smape,
+         CAST(row_number() OVER (ORDER BY s.smape, t.t, s.submission_id) AS INTEGER) AS rank
+  FROM scores s JOIN times t USING (submission_id)
+)
+SELECT submission_id, smape, rank, rank = 1 AS is_best FROM ranked
+"""
+
+INVERSE_LOG_PRICE_SQL = f"""
+WITH z AS (SELECT submission_id, sample_id, submitted_at, price / 10 AS z FROM submissions)
+SELECT submission_id, sample_id, submitted_at, z,
+       exp(least(greatest(CASE WHEN z IS NULL OR {is_nan_sql('z')} OR isinf(z) THEN 0.0 ELSE z END,
+                          -20.0), 20.0)) - 1 AS price_out
+FROM z
+"""
