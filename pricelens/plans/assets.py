@@ -217,3 +217,93 @@ SELECT p.split, p.sample_id, coalesce(l.status, 'never_tried') AS status, l.atte
        coalesce(l.n_attempts, 0) AS n_attempts
 FROM products p LEFT JOIN per_link l ON l.split = p.split AND l.url = p.image_link
 """
+
+# Photo files named by product id, looked up in this extension order.
+_ID_PHOTO_HITS = """
+WITH products AS (
+  SELECT DISTINCT 'train' AS split, sample_id FROM train_products
+  UNION
+  SELECT DISTINCT 'test', sample_id FROM test_products
+), exts(ext_rank, ext) AS (
+  VALUES (1, '.jpg'), (2, '.jpeg'), (3, '.png'), (4, '.bmp'), (5, '.tiff'), (6, '.webp')
+), hits AS (
+  SELECT p.split, p.sample_id, e.ext_rank, f.path
+  FROM products p CROSS JOIN exts e
+  JOIN (SELECT DISTINCT path FROM image_files) f
+    ON f.path = 'file:/data/images/' || p.split || '/' || CAST(p.sample_id AS VARCHAR) || e.ext
+)"""
+
+RESOLVE_IMAGE_FILES_SQL = _ID_PHOTO_HITS + """
+SELECT split, sample_id, first(path ORDER BY ext_rank) AS path FROM hits GROUP BY split, sample_id
+"""
+
+PRODUCTS_MISSING_IMAGES_SQL = _ID_PHOTO_HITS + """
+SELECT split, sample_id FROM products
+WHERE (split, sample_id) NOT IN (SELECT (split, sample_id) FROM hits)
+"""
+
+_LINKED = """
+SELECT DISTINCT 'train' AS split, sample_id, image_link FROM train_products WHERE image_link IS NOT NULL
+UNION
+SELECT DISTINCT 'test', sample_id, image_link FROM test_products WHERE image_link IS NOT NULL
+"""
+
+# The last non-empty '/' segment of the link, untrimmed, query kept.
+_LINK_NAME = "list_filter(string_split(image_link, '/'), lambda s: s <> '')[-1]"
+
+IMAGE_MANIFEST_SQL = f"""
+WITH l AS (SELECT split, sample_id, image_link, {_LINK_NAME} AS filename FROM ({_LINKED}))
+SELECT l.split, l.sample_id, l.image_link, 'file:/data/images/' || l.split || '/' || l.filename AS local_path,
+       l.filename
+FROM l WHERE 'file:/data/images/' || l.split || '/' || l.filename IN (SELECT path FROM image_files)
+"""
+
+IMAGE_COVERAGE_BY_SPLIT_SQL = _ID_PHOTO_HITS + f"""
+, by_link AS (
+  SELECT DISTINCT split, sample_id FROM ({IMAGE_MANIFEST_SQL})
+), flags AS (
+  SELECT p.split, p.sample_id,
+         p.sample_id IN (SELECT sample_id FROM image_embeddings WHERE sample_id IS NOT NULL) AS v,
+         (p.split, p.sample_id) IN (SELECT (split, sample_id) FROM hits) AS i,
+         (p.split, p.sample_id) IN (SELECT (split, sample_id) FROM by_link) AS k
+  FROM products p
+)
+SELECT split, count(*) AS n_products, count(*) FILTER (WHERE v) AS n_with_vector,
+       count(*) FILTER (WHERE i) AS n_with_id_file, count(*) FILTER (WHERE k) AS n_with_link_file,
+       count(*) FILTER (WHERE v OR i OR k) AS n_with_any
+FROM flags GROUP BY split
+"""
+
+# File name, split folder and last extension of each store path.
+_STORE = """
+SELECT path, length, split_part(substr(path, length('file:/data/images/') + 1), '/', 1) AS split,
+       split_part(substr(path, length('file:/data/images/') + 1), '/', 2) AS name
+FROM image_files
+WHERE starts_with(path, 'file:/data/images/')
+  AND len(string_split(substr(path, length('file:/data/images/') + 1), '/')) = 2
+"""
+
+LIST_IMAGE_FILES_SQL = f"""
+WITH f AS ({_STORE})
+SELECT path, split, regexp_replace(name, '\\.[^.]*$', '') AS image_id,
+       lower(regexp_extract(name, '(\\.[^.]*)$', 1)) AS extension, length
+FROM f
+WHERE lower(regexp_extract(name, '(\\.[^.]*)$', 1)) IN ('.jpg', '.jpeg', '.png', '.bmp', '.tiff', '.webp')
+"""
+
+IMAGE_FOLDER_STATS_SQL = f"""
+WITH f AS ({_STORE}), e AS (
+  SELECT split, length, CASE WHEN regexp_matches(name, '^\\.[^.]*$') OR strpos(name, '.') = 0 THEN ''
+                             ELSE lower(regexp_extract(name, '(\\.[^.]*)$', 1)) END AS ext
+  FROM f
+), c AS (
+  SELECT * FROM e WHERE ext IN ('.jpg', '.jpeg', '.png', '.gif', '.bmp', '.webp')
+), per_ext AS (
+  SELECT split, ext, count(*) AS n FROM c GROUP BY split, ext
+)
+SELECT c.split, count(*) AS count, sum(length) / 1048576.0 AS total_size_mb,
+       sum(length) / count(*) / 1024.0 AS avg_size_kb,
+       (SELECT map(list(ext ORDER BY ext), list(n ORDER BY ext)) FROM per_ext WHERE per_ext.split = c.split)
+         AS extensions
+FROM c GROUP BY c.split
+"""

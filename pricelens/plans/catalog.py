@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import links as L
 from pricelens.functions.attributes import model_attributes
 from pricelens.functions.prices import parse_price
-from pricelens.functions.sql_text import DISTINCT_TEST, DISTINCT_TRAIN, parse_price_sql
+from pricelens.functions.sql_text import DISTINCT_TEST, DISTINCT_TRAIN, parse_price_sql, strip_sql
 from pricelens.functions.text import strip_ws
 from pricelens.functions.text import clean_text as join_tokens
 from pricelens.functions.text import tokenize as model_tokens
@@ -345,3 +345,16 @@ WITH {_SPLIT_LINKS}, named AS (
 SELECT split, filename, count(DISTINCT url) AS n_links, min(url) AS chosen_url
 FROM named GROUP BY split, filename HAVING count(DISTINCT url) >= 2
 """
+
+VALID_IMAGE_URLS_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT 'train' AS split, sample_id, {strip_sql('image_link')} AS url
+  FROM train_products WHERE image_link IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'test', sample_id, {strip_sql('image_link')} FROM test_products WHERE image_link IS NOT NULL
+)
+SELECT split, sample_id, url FROM l
+WHERE (starts_with(url, 'http://') OR starts_with(url, 'https://'))
+  AND (regexp_matches(lower(url), '\\.(jpg|jpeg|png|gif|bmp|webp)$')
+       OR regexp_matches(lower(url), 'image|img|photo|pic'))
+"""

@@ -347,3 +347,50 @@ SELECT CAST(band_index AS INTEGER) AS band_index, band, count(p.v) AS n
 FROM bands LEFT JOIN p ON p.v > bands.lo AND p.v <= bands.hi
 GROUP BY band_index, band
 """
+
+PRICE_BY_LENGTH_BIN_SQL = f"""
+WITH m AS (
+  SELECT {n_chars_sql('catalog_content')} AS n_chars, {parse_price_sql('price')} AS v
+  FROM {DISTINCT_TRAIN} WHERE catalog_content IS NOT NULL
+), e AS (
+  SELECT min(n_chars) AS mn, max(n_chars) AS mx FROM m
+), b AS (
+  SELECT v, CAST(CASE WHEN mn = mx THEN 2 ELSE
+    {' + '.join(f"CAST(n_chars > mn + (mx - mn) / 5.0 * {k} AS INTEGER)" for k in range(1, 5))}
+  END AS INTEGER) AS bin_index FROM m CROSS JOIN e
+), labels(bin_index, length_bin) AS (
+  VALUES (0, 'Very Short'), (1, 'Short'), (2, 'Medium'), (3, 'Long'), (4, 'Very Long')
+)
+SELECT CAST(l.bin_index AS INTEGER) AS bin_index, l.length_bin, count(b.v) AS n,
+       avg(b.v) AS mean_price, quantile_cont(b.v, 0.5) AS median_price, stddev_samp(b.v) AS std_price
+FROM labels l LEFT JOIN b ON b.bin_index = l.bin_index
+GROUP BY l.bin_index, l.length_bin
+"""
+
+PRICE_HISTOGRAM_SQL = f"""
+WITH t AS (
+  SELECT catalog_content, {parse_price_sql('price')} AS p FROM {DISTINCT_TRAIN}
+), v AS (
+  SELECT 'price' AS measure, p AS x FROM t
+  UNION ALL SELECT 'log1p_price', CASE WHEN p > -1 AND isfinite(ln(1 + p)) THEN ln(1 + p) END FROM t
+  UNION ALL SELECT 'n_chars', {n_chars_sql('catalog_content')} FROM t
+  UNION ALL SELECT 'n_words', {n_words_sql('catalog_content')} FROM t
+), x AS (
+  SELECT measure, CAST(x AS DOUBLE) AS x FROM v WHERE x IS NOT NULL
+), r AS (
+  SELECT measure,
+         CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo0,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi0
+  FROM x GROUP BY measure
+), bins AS (
+  SELECT measure, b AS bin, b * ((hi0 - lo0) / 50.0) + lo0 AS lo,
+         CASE WHEN b = 49 THEN hi0 ELSE (b + 1) * ((hi0 - lo0) / 50.0) + lo0 END AS hi
+  FROM r CROSS JOIN range(50) g(b)
+), counted AS (
+  SELECT bins.measure, bins.bin, count(*) AS n
+  FROM x JOIN bins ON x.measure = bins.measure AND x.x >= bins.lo AND (x.x < bins.hi OR bins.bin = 49)
+  GROUP BY bins.measure, bins.bin
+)
+SELECT bins.measure, CAST(bins.bin AS INTEGER) AS bin, bins.lo, bins.hi, coalesce(counted.n, 0) AS n
+FROM bins LEFT JOIN counted ON counted.measure = bins.measure AND counted.bin = bins.bin
+"""

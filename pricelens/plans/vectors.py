@@ -54,3 +54,46 @@ def vector_dim(vectors: DataFrame) -> int:
     if len(sizes) > 1:
         raise ValueError("vectors of different lengths")
     return sizes[0].d if sizes else 0
+
+
+def _vector_sql(dim: int = 512) -> str:
+    """The embedding_0 .. embedding_<dim-1> columns as one list, with NaN and
+    infinities as NULL elements."""
+    items = ", ".join(f"CASE WHEN isfinite(embedding_{i}) THEN embedding_{i} END" for i in range(dim))
+    return f"[{items}]"
+
+
+_CATALOG_KEYS = """
+SELECT DISTINCT 'train' AS split, sample_id, catalog_content FROM train_products
+UNION
+SELECT DISTINCT 'test', sample_id, catalog_content FROM test_products
+"""
+
+_VECTORS = f"(SELECT DISTINCT sample_id, {_vector_sql()} AS embedding FROM image_embeddings)"
+
+ATTACH_EMBEDDINGS_SQL = f"""
+WITH p AS (SELECT DISTINCT split, sample_id FROM ({_CATALOG_KEYS}))
+SELECT p.split, p.sample_id, v.embedding FROM p LEFT JOIN {_VECTORS} v ON v.sample_id = p.sample_id
+"""
+
+JOIN_CATALOG_EMBEDDINGS_SQL = f"""
+SELECT p.split, p.sample_id, p.catalog_content, v.embedding
+FROM ({_CATALOG_KEYS}) p JOIN {_VECTORS} v ON v.sample_id = p.sample_id
+"""
+
+_NONFINITE = " + ".join(f"CAST(NOT isfinite(embedding_{i}) AS INTEGER)" for i in range(512))
+_ZERO = " AND ".join(f"embedding_{i} = 0" for i in range(512))
+
+EMBEDDING_QUALITY_SQL = f"""
+WITH r AS (
+  SELECT sample_id, count(*) AS n_rows FROM image_embeddings GROUP BY sample_id
+), d AS (
+  SELECT DISTINCT sample_id, CAST({_NONFINITE} AS INTEGER) AS n_nonfinite, ({_ZERO}) AS all_zero
+  FROM image_embeddings
+), ids AS (
+  SELECT sample_id FROM train_products UNION SELECT sample_id FROM test_products
+)
+SELECT r.sample_id, r.n_rows, d.n_nonfinite, d.all_zero,
+       r.sample_id IN (SELECT sample_id FROM ids WHERE sample_id IS NOT NULL) AS in_catalog
+FROM r JOIN d USING (sample_id)
+"""
