@@ -81,8 +81,9 @@ SELECT p.split, p.sample_id, p.catalog_content, v.embedding
 FROM ({_CATALOG_KEYS}) p JOIN {_VECTORS} v ON v.sample_id = p.sample_id
 """
 
-_NONFINITE = " + ".join(f"CAST(NOT isfinite(embedding_{i}) AS INTEGER)" for i in range(512))
-_ZERO = " AND ".join(f"embedding_{i} = 0" for i in range(512))
+# A missing position counts as non-finite (it reads as NaN), and never as zero.
+_NONFINITE = " + ".join(f"CAST(coalesce(NOT isfinite(embedding_{i}), true) AS INTEGER)" for i in range(512))
+_ZERO = " AND ".join(f"coalesce(embedding_{i} = 0, false)" for i in range(512))
 
 EMBEDDING_QUALITY_SQL = f"""
 WITH r AS (
