@@ -8,7 +8,7 @@ a keyed table merged with an idempotent upsert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import links as L
@@ -16,6 +16,9 @@ from pricelens.functions import links as L
 DEFAULT_STORE_ROOT = "file:/data/images"
 STATUS_KEYS = ["split", "filename"]
 SUCCESS_STATUSES = ["ok", "exists"]
+# Failures of the server or the network rather than of the link: a later
+# attempt may succeed.  Any HTTP 5xx status counts as well; a 404 does not.
+TRANSIENT_STATUSES = ["timeout", "error"]
 
 
 def store_files(files: DataFrame, root: str = DEFAULT_STORE_ROOT) -> DataFrame:
@@ -135,6 +138,30 @@ def host_failures(attempts: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "http_404").cast("bigint").alias("not_found"))
 
 
+def is_transient_failure(status) -> Column:
+    """True for a timeout, a connection error or an HTTP 5xx status."""
+    s = F.col(status) if isinstance(status, str) else status
+    return s.isin(*TRANSIENT_STATUSES) | s.rlike(r"^http_5[0-9][0-9]$")
+
+
+def retry_plan(attempts: DataFrame) -> DataFrame:
+    """Files whose latest attempt failed transiently, with the link to
+    fetch again, its host and the attempt history.
+
+    The latest attempt per (split, filename) is a map-side combined max over
+    a struct, so a filename tried very often (a shared placeholder photo)
+    is reduced before the shuffle.  Inputs must be one row per attempt_id."""
+    latest = F.max(F.struct("attempted_at", "attempt_id", "url", "status", "error"))
+    ok = F.col("status").isin(*SUCCESS_STATUSES)
+    g = attempts.groupBy(*STATUS_KEYS).agg(
+        latest.alias("_c"), F.count(F.lit(1)).alias("n_attempts"), F.count_if(~ok).alias("n_failed"))
+    return g.where(is_transient_failure(F.col("_c.status"))).select(
+        *STATUS_KEYS, F.col("_c.url").alias("url"), L.url_host(F.col("_c.url")).alias("host"),
+        F.col("_c.status").alias("last_status"), F.col("_c.error").alias("last_error"),
+        F.col("_c.attempted_at").alias("last_attempted_at"),
+        F.col("n_attempts").cast("bigint").alias("n_attempts"), F.col("n_failed").cast("bigint").alias("n_failed"))
+
+
 def product_status(products: DataFrame, attempts: DataFrame) -> DataFrame:
     """Latest fetch outcome of each linked product's link, or 'never_tried'.
 

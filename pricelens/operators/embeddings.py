@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.ranking import exact_quantiles
+
 _EMB = re.compile(r"^embedding_(\d+)$")
 
 
@@ -69,3 +71,35 @@ def quality(wide: DataFrame, catalog_ids: DataFrame, key: str = "sample_id",
     return per_id.join(owned, key, "left").select(
         key, F.col("n_rows").cast("bigint").alias("n_rows"), F.col("n_nonfinite").cast("int").alias("n_nonfinite"),
         (F.col("_z") == 1).alias("all_zero"), F.coalesce("_in", F.lit(False)).alias("in_catalog"))
+
+
+def split_drift(vectors: DataFrame, reference: str = "train", other: str = "test",
+                split: str = "split", vec: str = "embedding") -> DataFrame:
+    """Per vector position: count, median and interquartile range of the
+    finite values in the ``reference`` and ``other`` splits, and the shift of
+    the other median in reference IQRs (divided by 1 where that IQR is 0).
+
+    A shifted photo pipeline (new resize, new model) shows as many
+    positions with a large shift.  Positions are groups of the exact
+    distributed quantiles, so the work spreads over positions and value
+    buckets rather than over one task per split."""
+    long = (vectors.where(F.col(split).isin(reference, other))
+            .select(split, F.posexplode(vec).alias("position", "v")).where(F.col("v").isNotNull()))
+    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=[split, "position"])
+
+    def pick(side, prob, col="value"):
+        return F.max(F.when((F.col(split) == side) & (F.col("q") == prob), F.col(col)))
+
+    g = q.groupBy("position").agg(
+        *[agg.alias(f"{name}_{stat}") for name, side in (("ref", reference), ("oth", other))
+          for stat, agg in (("n", pick(side, 0.5, "n")), ("q1", pick(side, 0.25)),
+                            ("med", pick(side, 0.5)), ("q3", pick(side, 0.75)))])
+    ref_iqr = F.col("ref_q3") - F.col("ref_q1")
+    scale = F.when(ref_iqr == 0, F.lit(1.0)).otherwise(ref_iqr)
+    return g.select(
+        F.col("position").cast("int").alias("position"),
+        F.coalesce(F.col("ref_n"), F.lit(0)).cast("bigint").alias(f"{reference}_n"),
+        F.col("ref_med").alias(f"{reference}_median"), ref_iqr.alias(f"{reference}_iqr"),
+        F.coalesce(F.col("oth_n"), F.lit(0)).cast("bigint").alias(f"{other}_n"),
+        F.col("oth_med").alias(f"{other}_median"), (F.col("oth_q3") - F.col("oth_q1")).alias(f"{other}_iqr"),
+        ((F.col("oth_med") - F.col("ref_med")) / scale).alias("median_shift"))

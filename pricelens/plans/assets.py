@@ -142,6 +142,12 @@ def latest_fetch_status(spark: SparkSession, folder: str, table: str | None = No
         "split", "filename", "url", "status", "bytes", "attempted_at", "n_attempts", "on_disk")
 
 
+def fetch_retry_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Files to fetch again: the latest attempt timed out, lost its
+    connection or got a server error (not a 404), with host and history."""
+    return A.retry_plan(_attempts(spark, folder))
+
+
 def product_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of the latest fetch of each linked product's link."""
     return A.product_status(products(spark, folder, ["image_link"]), _attempts(spark, folder))
@@ -198,6 +204,27 @@ SELECT split, filename,
 FROM a GROUP BY split, filename
 """
 
+FETCH_RETRY_PLAN_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM fetch_log), g AS (
+  SELECT split, filename,
+         first(url ORDER BY attempted_at DESC NULLS LAST, attempt_id DESC) AS url,
+         first(status ORDER BY attempted_at DESC NULLS LAST, attempt_id DESC) AS last_status,
+         first(error ORDER BY attempted_at DESC NULLS LAST, attempt_id DESC) AS last_error,
+         max(attempted_at) AS last_attempted_at,
+         count(*) AS n_attempts,
+         count(*) FILTER (WHERE status NOT IN ('ok', 'exists')) AS n_failed
+  FROM a GROUP BY split, filename
+), h AS (
+  SELECT *, lower({strip_sql('url')}) AS u FROM g
+)
+SELECT split, filename, url,
+       CASE WHEN strpos(u, '://') > 0
+            THEN regexp_extract(substr(u, strpos(u, '://') + 3), '^[^/?]*') END AS host,
+       last_status, last_error, last_attempted_at, n_attempts, n_failed
+FROM h
+WHERE last_status IN ('timeout', 'error') OR regexp_matches(last_status, '^http_5[0-9][0-9]$')
+"""
+
 PRODUCT_FETCH_STATUS_SQL = """
 WITH products AS (
   SELECT DISTINCT 'train' AS split, sample_id, image_link FROM train_products

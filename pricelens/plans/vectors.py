@@ -43,6 +43,14 @@ def join_catalog_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "split", "sample_id", "catalog_content", "embedding")
 
 
+def embedding_drift_by_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector position: train and test medians and IQRs of the product
+    vectors, and how far the test median moved in training IQRs."""
+    vec = packed_vectors(spark, folder)
+    owned = products(spark, folder, []).join(vec, "sample_id", "inner")
+    return E.split_drift(owned.select("split", "embedding"))
+
+
 def vectors_for(ids: DataFrame, vectors: DataFrame) -> DataFrame:
     """Left lookup of vectors by sample_id (unmatched vectors dropped)."""
     return ids.join(vectors, "sample_id", "left")
@@ -98,3 +106,19 @@ SELECT r.sample_id, r.n_rows, d.n_nonfinite, d.all_zero,
        r.sample_id IN (SELECT sample_id FROM ids WHERE sample_id IS NOT NULL) AS in_catalog
 FROM r JOIN d USING (sample_id)
 """
+
+EMBEDDING_DRIFT_BY_SPLIT_SQL = f"""
+WITH p AS (SELECT DISTINCT split, sample_id FROM ({_CATALOG_KEYS})),
+v AS (SELECT p.split, v.embedding FROM p JOIN {_VECTORS} v ON v.sample_id = p.sample_id),
+long AS (SELECT split, unnest(range(len(embedding))) AS position, CAST(unnest(embedding) AS DOUBLE) AS x FROM v),
+s AS (
+  SELECT split, position, count(x) AS n, quantile_cont(x, 0.5) AS med,
+         quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
+  FROM long WHERE x IS NOT NULL GROUP BY split, position
+), tr AS (SELECT * FROM s WHERE split = 'train'), te AS (SELECT * FROM s WHERE split = 'test')
+SELECT CAST(coalesce(tr.position, te.position) AS INTEGER) AS position,
+       coalesce(tr.n, 0) AS train_n, tr.med AS train_median, tr.iqr AS train_iqr,
+       coalesce(te.n, 0) AS test_n, te.med AS test_median, te.iqr AS test_iqr,
+       (te.med - tr.med) / CASE WHEN tr.iqr = 0 THEN 1.0 ELSE tr.iqr END AS median_shift
+FROM tr FULL JOIN te ON tr.position = te.position
+"""
