@@ -8,8 +8,9 @@ second engine without restating these rules by hand.
 
 from __future__ import annotations
 
+from pricelens.functions.attributes import VALID_DECIMAL
 from pricelens.functions.prices import DECIMAL_PATTERN
-from pricelens.functions.text import NOT_WS, WS
+from pricelens.functions.text import NOT_WS, WORD_RUN, WS
 
 
 def strip_sql(expr: str) -> str:
@@ -50,6 +51,24 @@ def log_target_sql(expr: str) -> str:
     return f"(CASE WHEN ({expr}) IS NOT NULL THEN ln(1 + greatest({expr}, 1.0)) END)"
 
 
+def _first_run_sql(text: str, pattern: str) -> str:
+    """First capture group of the first match, NULL when nothing matches."""
+    return f"(CASE WHEN regexp_matches({text}, '{pattern}') THEN regexp_extract({text}, '{pattern}', 1) END)"
+
+
+def profile_flags_sql(expr: str) -> str:
+    """The profiling attribute columns (has_weight, weight_value, has_pack,
+    pack_size, has_unit, unit_type) of lower-cased text; NULL reads as 'nan'."""
+    low = f"lower(coalesce({expr}, 'nan'))"
+    run = _first_run_sql(low, f"value:{WS}*([0-9.]+)")
+    w = f"(CASE WHEN regexp_full_match({run}, '{VALID_DECIMAL}') THEN TRY_CAST({run} AS DOUBLE) END)"
+    p = f"TRY_CAST({_first_run_sql(low, 'pack of ([0-9]+)')} AS BIGINT)"
+    u = _first_run_sql(low, f"unit:{WS}*({WORD_RUN})")
+    return (f"CAST({w} IS NOT NULL AS INTEGER) AS has_weight, coalesce({w}, 0.0) AS weight_value, "
+            f"CAST({p} IS NOT NULL AS INTEGER) AS has_pack, coalesce({p}, CAST(1 AS BIGINT)) AS pack_size, "
+            f"CAST({u} IS NOT NULL AS INTEGER) AS has_unit, coalesce({u}, 'unknown') AS unit_type")
+
+
 # Distinct rows of the two catalogs, as the jobs read them.
 DISTINCT_TRAIN = "(SELECT DISTINCT * FROM train_products)"
 DISTINCT_TEST = "(SELECT DISTINCT * FROM test_products)"

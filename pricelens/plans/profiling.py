@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.attributes import profile_attributes
 from pricelens.functions.prices import log_target, parse_price
-from pricelens.functions.sql_text import DISTINCT_TRAIN, log_target_sql, n_chars_sql, n_words_sql, parse_price_sql
+from pricelens.functions.sql_text import (DISTINCT_TRAIN, log_target_sql, n_chars_sql, n_words_sql, parse_price_sql,
+                                          profile_flags_sql)
 from pricelens.functions.text import n_chars, n_words
 from pricelens.functions.text import tokenize_alpha as alpha_words
 from pricelens.operators import profile as P
@@ -394,3 +395,64 @@ WITH t AS (
 SELECT bins.measure, CAST(bins.bin AS INTEGER) AS bin, bins.lo, bins.hi, coalesce(counted.n, 0) AS n
 FROM bins LEFT JOIN counted ON counted.measure = bins.measure AND counted.bin = bins.bin
 """
+
+ATTRIBUTE_FLAGS_SQL = f"""
+SELECT sample_id, {profile_flags_sql('catalog_content')} FROM {DISTINCT_TRAIN}
+"""
+
+ATTRIBUTE_PRESENCE_SQL = f"""
+WITH f AS (SELECT {profile_flags_sql('catalog_content')} FROM {DISTINCT_TRAIN})
+SELECT count(*) AS n_rows, CAST(sum(has_weight) AS BIGINT) AS with_weight,
+       CAST(sum(has_pack) AS BIGINT) AS with_pack, CAST(sum(has_unit) AS BIGINT) AS with_unit
+FROM f
+"""
+
+TOP_UNITS_SQL = f"""
+WITH f AS (SELECT {profile_flags_sql('catalog_content')} FROM {DISTINCT_TRAIN}),
+c AS (SELECT unit_type, count(*) AS n FROM f GROUP BY unit_type)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, unit_type) AS INTEGER) AS rank, unit_type, n
+FROM c ORDER BY n DESC, unit_type LIMIT 10
+"""
+
+_DECILES = [k / 10 for k in range(1, 10)]
+
+PRICE_QUANTILE_PROFILE_SQL = f"""
+WITH v AS (
+  SELECT * FROM (SELECT {parse_price_sql('price')} AS v FROM {DISTINCT_TRAIN}) WHERE v IS NOT NULL
+), s AS (
+  SELECT count(*) AS n, min(v) AS mn, max(v) AS mx, quantile_cont(v, 0.25) AS q25,
+         quantile_cont(v, 0.75) AS q75, quantile_cont(v, {_DECILES}) AS qs
+  FROM v
+)
+SELECT 'min' AS stat, mn AS value FROM s WHERE n > 0
+UNION ALL SELECT 'max', mx FROM s WHERE n > 0
+UNION ALL SELECT 'iqr', q75 - q25 FROM s WHERE n > 0
+UNION ALL SELECT 'p' || CAST(10 * i AS VARCHAR), qs[i] FROM s, range(1, 10) AS t(i) WHERE n > 0
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH m AS (
+  SELECT {parse_price_sql('price')} AS price,
+         CAST({n_chars_sql('catalog_content')} AS DOUBLE) AS n_chars,
+         CAST({n_words_sql('catalog_content')} AS DOUBLE) AS n_words
+  FROM {DISTINCT_TRAIN}
+)
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS measure, count({c}) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) < 2 THEN NULL ELSE stddev_samp({c}) END AS std, min({c}) AS min, "
+    f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+    f"max({c}) AS max FROM m"
+    for c in _MEASURES)}
+"""
+
+MISSINGNESS_MAP_SQL = f"""
+WITH t AS (
+  SELECT *, row_number() OVER (ORDER BY sample_id) AS r, count(*) OVER () AS n FROM {DISTINCT_TRAIN}
+), b AS (
+  SELECT *, CAST((r - 1) * 100 // n AS INTEGER) AS block FROM t
+)
+{' UNION ALL '.join(
+    f"SELECT block, '{c}' AS column_name, count(*) AS n_rows, "
+    f"(count(*) - count({c})) / count(*) AS missing_rate FROM b GROUP BY block"
+    for c in _TRAIN_COLUMNS)}
+"""
