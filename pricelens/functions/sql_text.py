@@ -69,6 +69,16 @@ def profile_flags_sql(expr: str) -> str:
             f"CAST({u} IS NOT NULL AS INTEGER) AS has_unit, coalesce({u}, 'unknown') AS unit_type")
 
 
+def model_attributes_sql(expr: str) -> str:
+    """The model attribute columns (weight, pack_size, unit), matched
+    case-sensitively on the raw text."""
+    run = _first_run_sql(expr, f"Value:{WS}*([0-9.]+)")
+    w = f"(CASE WHEN regexp_full_match({run}, '{VALID_DECIMAL}') THEN TRY_CAST({run} AS DOUBLE) END)"
+    p = f"TRY_CAST({_first_run_sql(expr, 'Pack of ([0-9]+)')} AS DOUBLE)"
+    u = _first_run_sql(expr, f"Unit:{WS}*({WORD_RUN})")
+    return f"{w} AS weight, coalesce({p}, 1.0) AS pack_size, coalesce({u}, 'Unknown') AS unit"
+
+
 # Distinct rows of the two catalogs, as the jobs read them.
 DISTINCT_TRAIN = "(SELECT DISTINCT * FROM train_products)"
 DISTINCT_TEST = "(SELECT DISTINCT * FROM test_products)"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import links as L
 from pricelens.functions.attributes import model_attributes
 from pricelens.functions.prices import parse_price
-from pricelens.functions.sql_text import DISTINCT_TEST, DISTINCT_TRAIN, parse_price_sql, strip_sql
+from pricelens.functions.sql_text import DISTINCT_TEST, DISTINCT_TRAIN, model_attributes_sql, parse_price_sql, strip_sql
 from pricelens.functions.text import strip_ws
 from pricelens.functions.text import clean_text as join_tokens
 from pricelens.functions.text import tokenize as model_tokens
@@ -358,3 +358,9 @@ WHERE (starts_with(url, 'http://') OR starts_with(url, 'https://'))
   AND (regexp_matches(lower(url), '\\.(jpg|jpeg|png|gif|bmp|webp)$')
        OR regexp_matches(lower(url), 'image|img|photo|pic'))
 """
+
+EXTRACT_ATTRIBUTES_SQL = f"""
+SELECT 'train' AS split, sample_id, {model_attributes_sql('catalog_content')} FROM {DISTINCT_TRAIN}
+UNION ALL
+SELECT 'test' AS split, sample_id, {model_attributes_sql('catalog_content')} FROM {DISTINCT_TEST}
+"""

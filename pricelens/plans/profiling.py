@@ -456,3 +456,41 @@ WITH t AS (
     f"(count(*) - count({c})) / count(*) AS missing_rate FROM b GROUP BY block"
     for c in _TRAIN_COLUMNS)}
 """
+
+INFORMATIVE_ATTRIBUTE_VALUES_SQL = f"""
+WITH f AS (SELECT sample_id, {profile_flags_sql('catalog_content')} FROM {DISTINCT_TRAIN})
+SELECT 'weight' AS attribute, sample_id, weight_value AS value FROM f WHERE weight_value > 0
+UNION ALL
+SELECT 'pack_size' AS attribute, sample_id, CAST(pack_size AS DOUBLE) AS value FROM f WHERE pack_size > 1
+"""
+
+DESCRIBE_CATEGORICAL_SQL = f"""
+WITH t AS (SELECT * FROM {DISTINCT_TRAIN})
+{' UNION ALL '.join(
+    f"SELECT * FROM (SELECT '{c}' AS column_name, "
+    f"(SELECT count({c}) FROM t) AS count, (SELECT count(DISTINCT {c}) FROM t) AS n_distinct) "
+    f"LEFT JOIN (SELECT {c} AS top, count(*) AS freq FROM t WHERE {c} IS NOT NULL "
+    f"GROUP BY {c} ORDER BY freq DESC, top LIMIT 1) ON true"
+    for c in ["catalog_content", "image_link", "price"])}
+"""
+
+PRICE_BOX_STATS_BY_LENGTH_SQL = f"""
+WITH binned AS ({LENGTH_BINS_SQL}), priced AS (
+  SELECT b.length_bin, p.price FROM binned b
+  JOIN (SELECT sample_id, {parse_price_sql('price')} AS price FROM {DISTINCT_TRAIN}) p USING (sample_id)
+  WHERE p.price IS NOT NULL
+), g AS (
+  SELECT 'All' AS "group", price FROM priced UNION ALL SELECT length_bin, price FROM priced
+), q AS (
+  SELECT "group", count(*) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+         quantile_cont(price, 0.75) AS q3
+  FROM g GROUP BY "group"
+), w AS (
+  SELECT q.*, (SELECT min(price) FROM g WHERE g."group" = q."group" AND price >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+         (SELECT max(price) FROM g WHERE g."group" = q."group" AND price <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+  FROM q
+)
+SELECT w."group", n, q1, median, q3, whisker_low, whisker_high,
+       (SELECT count(*) FROM g WHERE g."group" = w."group" AND (price < whisker_low OR price > whisker_high)) AS n_outliers
+FROM w
+"""
