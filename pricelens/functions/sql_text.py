@@ -79,6 +79,18 @@ def model_attributes_sql(expr: str) -> str:
     return f"{w} AS weight, coalesce({p}, 1.0) AS pack_size, coalesce({u}, 'Unknown') AS unit"
 
 
+def stop_list_sql(list_name: str) -> str:
+    """One-row relation with column ``stop``: the named stop list (possibly empty)."""
+    return f"(SELECT coalesce(list(word), []) AS stop FROM stop_words WHERE list_name = '{list_name}')"
+
+
+def tokens_sql(expr: str, run: str, min_len: int) -> str:
+    """Runs of ``run`` in the lower-cased text, at least ``min_len`` long and
+    not in the relation ``stop``; NULL text gives an empty list."""
+    return (f"list_filter(regexp_extract_all(lower(coalesce({expr}, '')), '{run}'), "
+            f"lambda t: length(t) >= {min_len} AND NOT list_contains(stop, t))")
+
+
 # Distinct rows of the two catalogs, as the jobs read them.
 DISTINCT_TRAIN = "(SELECT DISTINCT * FROM train_products)"
 DISTINCT_TEST = "(SELECT DISTINCT * FROM test_products)"

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pricelens.functions import links as L
 from pricelens.functions.attributes import model_attributes
 from pricelens.functions.prices import parse_price
-from pricelens.functions.sql_text import DISTINCT_TEST, DISTINCT_TRAIN, model_attributes_sql, parse_price_sql, strip_sql
+from pricelens.functions.sql_text import (DISTINCT_TEST, DISTINCT_TRAIN, model_attributes_sql, parse_price_sql,
+                                          stop_list_sql, strip_sql, tokens_sql)
 from pricelens.functions.text import strip_ws
 from pricelens.functions.text import clean_text as join_tokens
 from pricelens.functions.text import tokenize as model_tokens
@@ -364,3 +365,17 @@ SELECT 'train' AS split, sample_id, {model_attributes_sql('catalog_content')} FR
 UNION ALL
 SELECT 'test' AS split, sample_id, {model_attributes_sql('catalog_content')} FROM {DISTINCT_TEST}
 """
+
+
+def _split_tokens_sql(list_name: str, min_len: int, select: str = "{t} AS tokens") -> str:
+    t = tokens_sql("catalog_content", "[a-z0-9]+", min_len)
+    cols = select.format(t=t)
+    return (f"SELECT 'train' AS split, sample_id, {cols} FROM {DISTINCT_TRAIN}, {stop_list_sql(list_name)} "
+            f"UNION ALL SELECT 'test' AS split, sample_id, {cols} FROM {DISTINCT_TEST}, {stop_list_sql(list_name)}")
+
+
+TOKENIZE_CATALOG_SQL = _split_tokens_sql("model", 2)
+
+TOKENIZE_KEEP_SHORT_SQL = _split_tokens_sql("short", 1)
+
+CLEAN_CATALOG_TEXT_SQL = _split_tokens_sql("model", 2, "array_to_string({t}, ' ') AS clean_text")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.attributes import profile_attributes
 from pricelens.functions.prices import log_target, parse_price
 from pricelens.functions.sql_text import (DISTINCT_TRAIN, log_target_sql, n_chars_sql, n_words_sql, parse_price_sql,
-                                          profile_flags_sql)
+                                          profile_flags_sql, stop_list_sql, tokens_sql)
 from pricelens.functions.text import n_chars, n_words
 from pricelens.functions.text import tokenize_alpha as alpha_words
 from pricelens.operators import profile as P
@@ -494,3 +494,21 @@ SELECT w."group", n, q1, median, q3, whisker_low, whisker_high,
        (SELECT count(*) FROM g WHERE g."group" = w."group" AND (price < whisker_low OR price > whisker_high)) AS n_outliers
 FROM w
 """
+
+TOKENIZE_ALPHA_SQL = f"""
+SELECT sample_id, {tokens_sql('catalog_content', '[a-z]+', 3)} AS words
+FROM {DISTINCT_TRAIN}, {stop_list_sql('profile')}
+"""
+
+TOP_WORDS_SQL = f"""
+WITH w AS ({TOKENIZE_ALPHA_SQL}), occ AS (
+  SELECT sample_id, unnest(words) AS word, generate_subscripts(words, 1) AS pos FROM w
+), c AS (
+  SELECT word, count(*) AS n, min(sample_id) AS first_id FROM occ GROUP BY word
+), f AS (
+  SELECT c.word, c.n, c.first_id, min(o.pos) AS first_pos
+  FROM c JOIN occ o ON o.word = c.word AND o.sample_id = c.first_id GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, first_id, first_pos) AS INTEGER) AS rank, word, n
+FROM f ORDER BY n DESC, first_id, first_pos LIMIT 20
+"""
