@@ -13,7 +13,7 @@ from pricelens.functions.attributes import model_attributes
 from pricelens.functions.prices import parse_price
 from pricelens.functions.sql_text import (DISTINCT_TEST, DISTINCT_TRAIN, model_attributes_sql, parse_price_sql,
                                           stop_list_sql, strip_sql, tokens_sql)
-from pricelens.functions.text import strip_ws
+from pricelens.functions.text import WHITE_SPACE_CLASS, WS, strip_ws
 from pricelens.functions.text import clean_text as join_tokens
 from pricelens.functions.text import tokenize as model_tokens
 from pricelens.functions.text import tokenize_fused as fused_tokens
@@ -379,3 +379,51 @@ TOKENIZE_CATALOG_SQL = _split_tokens_sql("model", 2)
 TOKENIZE_KEEP_SHORT_SQL = _split_tokens_sql("short", 1)
 
 CLEAN_CATALOG_TEXT_SQL = _split_tokens_sql("model", 2, "array_to_string({t}, ' ') AS clean_text")
+
+_FUSED = (f"list_filter(regexp_split_to_array(regexp_replace(lower(coalesce(catalog_content, '')), "
+          f"'[^a-z0-9{WHITE_SPACE_CLASS}]', '', 'g'), '{WS}+'), lambda t: t <> '' AND NOT list_contains(stop, t))")
+
+TOKENIZE_FUSED_SQL = (
+    f"SELECT 'train' AS split, sample_id, {_FUSED} AS tokens FROM {DISTINCT_TRAIN}, {stop_list_sql('english')} "
+    f"UNION ALL SELECT 'test' AS split, sample_id, {_FUSED} AS tokens FROM {DISTINCT_TEST}, {stop_list_sql('english')}")
+
+# Token occurrences of the model's training rows (text present, price in the
+# 1%-99% band), with 0-based positions.
+_MODEL_OCCURRENCES = f"""
+kept AS ({TRIM_PRICE_OUTLIERS_SQL}), tk AS (
+  SELECT t.sample_id, {tokens_sql('t.catalog_content', '[a-z0-9]+', 2)} AS tokens
+  FROM {DISTINCT_TRAIN} t JOIN kept USING (sample_id), {stop_list_sql('model')}
+), occ AS (
+  SELECT sample_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) - 1 AS pos FROM tk
+), counted AS (
+  SELECT token, count(*) AS n, min(sample_id) AS first_sample_id FROM occ GROUP BY token
+), firsts AS (
+  SELECT c.token, c.n, c.first_sample_id, CAST(min(o.pos) AS INTEGER) AS first_position
+  FROM counted c JOIN occ o ON o.token = c.token AND o.sample_id = c.first_sample_id GROUP BY ALL
+)"""
+
+TOKEN_COUNTS_SQL = f"""
+WITH {_MODEL_OCCURRENCES}
+SELECT token, n, first_sample_id, first_position FROM firsts
+"""
+
+BUILD_VOCABULARY_SQL = f"""
+WITH {_MODEL_OCCURRENCES}, top AS (
+  SELECT * FROM firsts ORDER BY n DESC, first_sample_id, first_position LIMIT 12000
+)
+SELECT '<PAD>' AS token, 0 AS id, CAST(0 AS BIGINT) AS count
+UNION ALL SELECT '<UNK>', 1, 0
+UNION ALL SELECT token, CAST(1 + row_number() OVER (ORDER BY n DESC, first_sample_id, first_position) AS INTEGER), n
+FROM top
+"""
+
+ENCODE_TOKEN_IDS_SQL = f"""
+WITH vocab AS ({BUILD_VOCABULARY_SQL}), tk AS ({TOKENIZE_CATALOG_SQL}), occ AS (
+  SELECT split, sample_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos FROM tk
+), ids AS (
+  SELECT split, sample_id, list(coalesce(vocab.id, 1) ORDER BY pos) AS l
+  FROM occ LEFT JOIN vocab USING (token) GROUP BY split, sample_id
+)
+SELECT tk.split, tk.sample_id, CAST(list_resize(coalesce(ids.l, [])[1:150], 150, 0) AS INTEGER[]) AS encoded
+FROM tk LEFT JOIN ids USING (split, sample_id)
+"""
