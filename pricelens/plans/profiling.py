@@ -512,3 +512,33 @@ WITH w AS ({TOKENIZE_ALPHA_SQL}), occ AS (
 SELECT CAST(row_number() OVER (ORDER BY n DESC, first_id, first_pos) AS INTEGER) AS rank, word, n
 FROM f ORDER BY n DESC, first_id, first_pos LIMIT 20
 """
+
+LENGTH_PRICE_DENSITY_SQL = f"""
+WITH t AS (
+  SELECT CAST({n_chars_sql('catalog_content')} AS DOUBLE) AS n_chars,
+         CAST({n_words_sql('catalog_content')} AS DOUBLE) AS n_words, {parse_price_sql('price')} AS price
+  FROM {DISTINCT_TRAIN} WHERE catalog_content IS NOT NULL
+), v AS (
+  SELECT row_number() OVER () AS rid, pair, x, price AS y FROM (
+    SELECT 'n_chars' AS pair, n_chars AS x, price FROM t WHERE price IS NOT NULL
+    UNION ALL SELECT 'n_words', n_words, price FROM t WHERE price IS NOT NULL)
+), axes AS (
+  SELECT pair, 'x' AS axis, x AS value, rid FROM v UNION ALL SELECT pair, 'y', y, rid FROM v
+), r AS (
+  SELECT pair, axis,
+         CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo0,
+         CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi0
+  FROM axes GROUP BY pair, axis
+), bins AS (
+  SELECT pair, axis, b AS bin, b * ((hi0 - lo0) / 50.0) + lo0 AS lo,
+         CASE WHEN b = 49 THEN hi0 ELSE (b + 1) * ((hi0 - lo0) / 50.0) + lo0 END AS hi
+  FROM r CROSS JOIN range(50) g(b)
+), placed AS (
+  SELECT axes.pair, axes.axis, axes.rid, bins.bin FROM axes JOIN bins
+    ON axes.pair = bins.pair AND axes.axis = bins.axis
+   AND axes.value >= bins.lo AND (axes.value < bins.hi OR bins.bin = 49)
+)
+SELECT px.pair, CAST(px.bin AS INTEGER) AS bx, CAST(py.bin AS INTEGER) AS by, count(*) AS n
+FROM placed px JOIN placed py ON px.rid = py.rid AND px.axis = 'x' AND py.axis = 'y'
+GROUP BY px.pair, px.bin, py.bin
+"""
