@@ -542,3 +542,16 @@ SELECT px.pair, CAST(px.bin AS INTEGER) AS bx, CAST(py.bin AS INTEGER) AS by, co
 FROM placed px JOIN placed py ON px.rid = py.rid AND px.axis = 'x' AND py.axis = 'y'
 GROUP BY px.pair, px.bin, py.bin
 """
+
+TABLE_OVERVIEW_SQL = f"""
+WITH t AS (SELECT * FROM {DISTINCT_TRAIN}), counts AS (
+{' UNION ALL '.join(f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) AS n_rows FROM t"
+                    for c in _TRAIN_COLUMNS)}
+), types AS (
+  SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS data_type,
+         CAST(count(*) OVER () AS INTEGER) AS n_columns
+  FROM information_schema.columns WHERE table_name = 'train_products'
+)
+SELECT column_name, position, data_type, non_null, n_rows, n_columns FROM types JOIN counts USING (column_name)
+"""
