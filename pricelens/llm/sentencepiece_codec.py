@@ -28,6 +28,7 @@ from pricelens.sources.tables import read_table
 
 MARK = "▁"
 UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+$")
+ENCODING_THREADS = 2
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -47,7 +48,7 @@ class Codec:
     text have been seen before.
     """
 
-    def __init__(self, data: bytes, remembered: int = 400_000):
+    def __init__(self, data: bytes, remembered: int = 1_000_000):
         proto = model_pb2.ModelProto.FromString(data)
         trainer, rules = proto.trainer_spec, proto.normalizer_spec
         kinds = model_pb2.ModelProto.SentencePiece
@@ -113,6 +114,8 @@ class Codec:
 @functools.lru_cache(maxsize=2)
 def _codec(data: bytes) -> Codec:
     os.environ["TOKENIZERS_PARALLELISM"] = "true"
+    # Every core already runs a task; more threads would only wait for each other.
+    os.environ.setdefault("RAYON_NUM_THREADS", str(ENCODING_THREADS))
     return Codec(data)
 
 
