@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import links as L
+from pricelens.functions.text import strip_ws
 
 DEFAULT_STORE_ROOT = "file:/data/images"
 STATUS_KEYS = ["split", "filename"]
@@ -108,7 +109,7 @@ def dedupe_attempts(log: DataFrame) -> DataFrame:
 def fetch_stats(attempts: DataFrame, by: list[str]) -> DataFrame:
     """total, successful ('ok' or 'exists'), failed and success rate over
     attempts with a non-blank url."""
-    a = attempts.where(F.col("url").isNotNull() & (F.length(F.regexp_replace("url", r"^\s+|\s+$", "")) > 0))
+    a = attempts.where(F.col("url").isNotNull() & (F.length(strip_ws("url")) > 0))
     ok = F.col("status").isin(*SUCCESS_STATUSES)
     g = a.groupBy(*by).agg(F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("successful"))
     return g.select(*by, F.col("total").cast("bigint").alias("total"),

@@ -42,10 +42,12 @@ def pack(df: DataFrame, key: str = "sample_id", prefix: str = "embedding_") -> D
 
 def unique_vectors(packed: DataFrame, key: str = "sample_id") -> DataFrame:
     """One vector per key.  Copies collapse map-side; ``_n_versions`` counts
-    different vectors of a key (by hash) so a conflict can be detected."""
+    different vectors of a key (by hash) so a conflict can be detected.  A
+    hash skips missing positions, so they are hashed as NaN."""
+    filled = F.transform("embedding", lambda x: F.coalesce(x, F.lit(float("nan")).cast("float")))
     return packed.groupBy(key).agg(
         F.first("embedding").alias("embedding"),
-        F.count_distinct(F.xxhash64("embedding")).alias("_n_versions"))
+        F.count_distinct(F.xxhash64(filled)).alias("_n_versions"))
 
 
 def check_unique(vectors: DataFrame, key: str = "sample_id") -> None:

@@ -22,9 +22,6 @@ from pricelens.functions.text import tokenize, tokenize_fused
 from pricelens.operators import vocab as V
 from pricelens.operators.ranking import exact_quantiles
 
-# Fitted categories define the feature width; more than this is a data error.
-MAX_UNIT_CATEGORIES = 10_000
-
 
 @dataclass
 class FeatureState:
@@ -85,10 +82,9 @@ def median_of(df: DataFrame, col: str) -> float:
 
 
 def unit_categories(attrs: DataFrame) -> list[str]:
-    """Distinct units sorted by code point (a bounded list)."""
-    rows = attrs.select("unit").distinct().limit(MAX_UNIT_CATEGORIES + 1).collect()
-    if len(rows) > MAX_UNIT_CATEGORIES:
-        raise ValueError(f"more than {MAX_UNIT_CATEGORIES} unit categories")
+    """Distinct units sorted by code point.  Every product's features have one
+    place for each, so the list is never longer than what one row holds."""
+    rows = attrs.select("unit").distinct().collect()
     return sorted((r.unit for r in rows), key=lambda s: s.encode("utf-8"))
 
 

@@ -106,8 +106,8 @@ def describe_numeric(df: DataFrame, measures: dict) -> DataFrame:
     quart = quantile_columns(long, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by=["measure"])
     order = _labels_df(df, list(measures), "_pos", "measure")
     return (
-        order.join(basic, "measure", "inner").join(quart, "measure", "left")
-        .select("measure", F.col("count").cast("bigint").alias("count"), "mean",
+        order.join(basic, "measure", "left").join(quart, "measure", "left")
+        .select("measure", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
                 F.when(F.col("count") >= 2, F.col("std")).alias("std"),
                 "min", "q25", "q50", "q75", "max")
     )

@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], batch_id: int,
+def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], batch_id: int | str,
            n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge ``updates`` into the table at ``path`` by ``keys``."""
     keys = list(keys)

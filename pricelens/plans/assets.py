@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 import json
 
@@ -133,11 +135,24 @@ def fetch_failures_by_host(spark: SparkSession, folder: str) -> DataFrame:
     return A.host_failures(_attempts(spark, folder))
 
 
+def merge_fetch_log(spark: SparkSession, table: str, attempts: DataFrame) -> None:
+    """Bring the status table at ``table`` up to date with more attempts.
+
+    The attempts seen so far are kept beside it, keyed by their id, and the
+    files that the new ones touch are summed up again from all of them, so
+    logs may overlap and arrive in any order."""
+    batch = uuid.uuid4().hex
+    attempts = materialize(attempts, "fetch_attempts")
+    U.upsert(spark, f"{table}_attempts", attempts, ["attempt_id"], batch)
+    touched = attempts.select(*A.STATUS_KEYS).distinct()
+    known = U.read_current(spark, f"{table}_attempts").join(touched, A.STATUS_KEYS, "left_semi")
+    U.upsert(spark, table, A.current_status(known), A.STATUS_KEYS, batch)
+
+
 def latest_fetch_status(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Current status per (split, filename), upserted into a status table."""
     table = table or fresh_path(spark, "fetch_status")
-    status = A.current_status(_attempts(spark, folder))
-    U.upsert(spark, table, status, A.STATUS_KEYS, batch_id=0)
+    merge_fetch_log(spark, table, _attempts(spark, folder))
     return U.read_current(spark, table).select(
         "split", "filename", "url", "status", "bytes", "attempted_at", "n_attempts", "on_disk")
 

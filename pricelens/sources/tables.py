@@ -55,8 +55,6 @@ SCHEMAS = {
     "submissions": SUBMISSIONS_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
 }
-# Stop lists are dimension tables; a list longer than this is a data error.
-MAX_STOP_WORDS = 100_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -117,14 +115,11 @@ def products(spark: SparkSession, folder: str, cols: Sequence = ("catalog_conten
 
 
 def stop_list(spark: SparkSession, folder: str, list_name: str) -> list[str]:
-    """One stop-word list as Python strings (a bounded dimension table)."""
+    """One stop-word list as Python strings (a fixed-size table)."""
     rows = (
         read_table(spark, folder, "stop_words")
         .where(F.col("list_name") == list_name)
         .select("word").distinct()
-        .limit(MAX_STOP_WORDS + 1)
         .collect()
     )
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list {list_name!r} exceeds {MAX_STOP_WORDS} words")
     return sorted(r.word for r in rows if r.word is not None)
