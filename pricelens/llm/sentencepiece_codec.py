@@ -29,6 +29,7 @@ from pricelens.sources.tables import read_table
 MARK = "▁"
 UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+$")
 ENCODING_THREADS = 2
+BATCH_WORDS = 10_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -48,7 +49,7 @@ class Codec:
     text have been seen before.
     """
 
-    def __init__(self, data: bytes, remembered: int = 1_000_000):
+    def __init__(self, data: bytes, remembered: int = 500_000):
         proto = model_pb2.ModelProto.FromString(data)
         trainer, rules = proto.trainer_spec, proto.normalizer_spec
         kinds = model_pb2.ModelProto.SentencePiece
@@ -96,11 +97,13 @@ class Codec:
             self.known.clear()
             self.lossy.clear()
         fresh = list(fresh.difference(self.known))
-        for unit, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            ids = e.ids
-            self.known[unit] = array("i", ids).tobytes()
-            if b"".join([self.spelled[i] for i in ids]) != unit.encode():
-                self.lossy.add(unit)
+        for k in range(0, len(fresh), BATCH_WORDS):
+            part = fresh[k:k + BATCH_WORDS]
+            for unit, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                ids = e.ids
+                self.known[unit] = array("i", ids).tobytes()
+                if b"".join([self.spelled[i] for i in ids]) != unit.encode():
+                    self.lossy.add(unit)
         get = self.known.__getitem__
         out = [np.frombuffer(b"".join(map(get, u)), np.int32) for u in units]
         same = [MARK not in t and self.lossy.isdisjoint(u) and (self.normalizer is None or self.normalizer.normalize_str(t) == t)
@@ -135,7 +138,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for whole in batches:
-            for batch in slices(whole, "_text"):
+            for batch in slices(whole, "_text", 1 << 20):
                 ids, same = codec.encode([t or "" for t in batch.column("_text").to_pylist()])
                 sizes = np.array([len(i) for i in ids])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
