@@ -197,11 +197,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     ship_package(spark)
     rows = docs.select(F.col(id_col).alias("_key"), F.col(text_col).cast("string").alias("_text"))
     key = rows.schema["_key"].dataType.simpleString()
-    for k, block in enumerate(item_blocks(items, item_id, item_text, block_bytes)):
-        rows = rows.mapInArrow(
-            _scan(spark.sparkContext.broadcast(block), "_text", k > 0),
-            f"_key {key}, _text string, _n_words bigint, _spans array<array<bigint>>, _items array<string>")
-    return rows.mapInArrow(_digest, f"_key {key}, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
+    scan = None
+    for block in item_blocks(items, item_id, item_text, block_bytes):
+        if scan:
+            rows = rows.mapInArrow(scan, f"_key {key}, _text string, _n_words bigint, _spans array<array<bigint>>, _items array<string>")
+        scan = _scan(spark.sparkContext.broadcast(block), "_text", scan is not None)
+    # The last pass also forms the result, which saves a Python process per task.
+    return rows.mapInArrow(lambda batches: _digest(scan(batches)), f"_key {key}, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
                            "contaminated boolean, item_ids array<string>, hit_spans array<array<bigint>>"
                            ).withColumnRenamed("_key", id_col)
 

@@ -76,6 +76,10 @@ class Codec:
                         else p.piece.encode() for p in proto.pieces]
         self.remembered, self.known, self.lossy = remembered, {}, set()
 
+    def forget(self) -> None:
+        """Free the memory of remembered words; the process may live on."""
+        self.known, self.lossy = {}, set()
+
     def _units(self, text: str) -> list[str]:
         """The normalised text, cut before the marks that begin its words."""
         if self.normalizer:
@@ -94,8 +98,7 @@ class Codec:
         units = [self._units(t) for t in texts]
         fresh = set(itertools.chain.from_iterable(units))
         if len(self.known) + len(fresh) > self.remembered:
-            self.known.clear()
-            self.lossy.clear()
+            self.forget()
         fresh = list(fresh.difference(self.known))
         for k in range(0, len(fresh), BATCH_WORDS):
             part = fresh[k:k + BATCH_WORDS]
@@ -145,6 +148,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
                                                  pa.array(np.concatenate(ids)), mask=batch.column("_text").is_null())
                 yield pa.RecordBatch.from_arrays([batch.column("_id"), lists, pa.array(sizes, pa.int64()), pa.array(same, pa.bool_())],
                                                  names=["_id", "token_ids", "n_tokens", "restored"])
+        codec.forget()
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
     kind = rows.schema["_id"].dataType.simpleString()
