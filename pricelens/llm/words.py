@@ -145,7 +145,8 @@ def shingles(words: Words, length: int) -> Words:
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
     """Cut a record batch into runs of rows with about ``max_bytes`` of text,
-    which bounds the memory of the arrays derived from them."""
+    which bounds the memory of the arrays derived from them.  After the last
+    one, freed memory goes back to the system: idle Python workers live on."""
     if batch.num_rows == 0:
         return
     _, bounds = text_bytes(batch.column(column))
@@ -154,3 +155,4 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
