@@ -101,6 +101,19 @@ def position_quantiles(df: DataFrame, vec: str, probs: list[float], dim: int) ->
     return out
 
 
+def embedding_medians(ids: DataFrame, vectors: DataFrame, dim: int) -> list[float]:
+    """Median of each vector position over ``ids`` (0.0 where none has a value)."""
+    owned = ids.select("sample_id").join(vectors, "sample_id", "inner")
+    found = position_quantiles(owned, "embedding", [0.5], dim)[0] if dim else []
+    return [0.0 if v is None else float(v) for v in found]
+
+
+def filled_vector(vector, medians):
+    """The vector with missing positions, or all of them, replaced by medians."""
+    return F.when(vector.isNull(), medians).otherwise(
+        F.zip_with(vector, medians, lambda x, m: F.coalesce(x.cast("double"), m)))
+
+
 def attributes(df: DataFrame, text: str = "catalog_content") -> DataFrame:
     return df.select("*", *model_attributes(F.col(text)))
 
@@ -129,9 +142,7 @@ def raw_features(df: DataFrame, vectors: DataFrame, state: FeatureState) -> Data
     a = a.withColumn("indicators", indicator_array(F.col("unit"), state.indicator_categories))
     joined = a.join(vectors.select("sample_id", F.col("embedding").alias("_vec")), "sample_id", "left")
     stats = F.broadcast(_stats_row(spark, state))
-    filled = F.when(F.col("_vec").isNull(), F.col("_emb_med")).otherwise(
-        F.zip_with(F.col("_vec"), F.col("_emb_med"), lambda x, m: F.coalesce(x.cast("double"), m)))
-    withstats = joined.crossJoin(stats).withColumn("embedding_filled", filled)
+    withstats = joined.crossJoin(stats).withColumn("embedding_filled", filled_vector(F.col("_vec"), F.col("_emb_med")))
     raw = F.concat(F.array(F.col("weight_filled").cast("double"), F.col("pack_size").cast("double")),
                    F.transform("indicators", lambda i: i.cast("double")), F.col("embedding_filled"))
     return withstats.withColumn("raw_features", raw)
@@ -153,9 +164,7 @@ def fit(rows: DataFrame, vectors: DataFrame, stop_words: list[str], embedding_di
     a = attributes(rows.select("sample_id", "catalog_content"))
     w_med = median_of(a.where(F.col("weight").isNotNull()), "weight")
     cats = unit_categories(a)
-    fit_vecs = rows.select("sample_id").join(vectors, "sample_id", "inner")
-    emb_med = position_quantiles(fit_vecs, "embedding", [0.5], embedding_dim)[0] if embedding_dim else []
-    emb_med = [0.0 if v is None else float(v) for v in emb_med]
+    emb_med = embedding_medians(rows, vectors, embedding_dim)
     state = FeatureState(stop_words=stop_words, weight_median=w_med, unit_categories=cats,
                          embedding_dim=embedding_dim, embedding_medians=emb_med,
                          vocab_size=vocab_size, max_len=max_len, vocab_path=vocab_path, tokenizer=tokenizer)

@@ -36,9 +36,10 @@ def _labels_df(df: DataFrame, labels: Sequence[str], index_name: str, label_name
 
 # ---------------------------------------------------------------- shape
 
-def table_overview(df: DataFrame) -> DataFrame:
-    """One row per column: position, SQL type, non-null count, table totals."""
-    fields = df.schema.fields
+def table_overview(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """One row per column: position, SQL type, non-null count, table totals.
+    ``schema`` gives the types to report where ``df`` holds stand-ins."""
+    fields = (schema or df.schema).fields
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.count(F.col(f.name)).alias(f"_nn{i}") for i, f in enumerate(fields)]
     counts = df.agg(*aggs)
     entries = [

@@ -19,13 +19,19 @@ from pricelens.operators import profile as P
 from pricelens.operators.ranking import global_row_number
 from pricelens.operators.vocab import top_k_tokens
 from pricelens.session import materialize
-from pricelens.sources.tables import stop_list, test_rows, train_rows
+from pricelens.sources.tables import TRAIN_SCHEMA, read_table, stop_list, test_rows, train_rows
 
 
 def _train(spark, folder, cols=None) -> DataFrame:
     return train_rows(spark, folder, cols)
 
 
+def _presence(spark, folder) -> DataFrame:
+    """Distinct training rows with a mark for each value that is present, so
+    that counting missing values moves no text."""
+    return _train(spark, folder, [F.when(F.col(c).isNotNull(), True).alias(c) for c in TRAIN_SCHEMA.names[1:]])
+
+
 def _priced_text(spark, folder, measures: DataFrame | None = None) -> DataFrame:
     """Distinct training rows with text measures and the parsed price,
     written once so the report's aggregates do not rescan the texts."""
@@ -77,17 +83,17 @@ def log_price_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Shape of the training catalog: per-column type and non-null count."""
-    return P.table_overview(_train(spark, folder))
+    return P.table_overview(_presence(spark, folder), TRAIN_SCHEMA)
 
 
 def missing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Columns ranked by missing values."""
-    return P.missing_report(_train(spark, folder))
+    return P.missing_report(_presence(spark, folder))
 
 
 def missingness_map(spark: SparkSession, folder: str, blocks: int = 100) -> DataFrame:
     """Missing rate per block of rows (in sample_id order) and column."""
-    return P.missingness_map(_train(spark, folder), "sample_id", blocks)
+    return P.missingness_map(_presence(spark, folder), "sample_id", blocks)
 
 
 def describe_numeric(spark: SparkSession, folder: str, measures: DataFrame | None = None) -> DataFrame:
@@ -157,8 +163,12 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """The first n training rows in sample_id order (a top-n, not a sort)."""
-    return _train(spark, folder).orderBy("sample_id").limit(n)
+    """The first n training rows in sample_id order.  Their ids are found
+    first, so that only these rows' texts move."""
+    first = _train(spark, folder, []).orderBy("sample_id").limit(n).withColumnRenamed("sample_id", "_first")
+    rows = read_table(spark, folder, "train_products")
+    return (rows.join(F.broadcast(first), F.col("sample_id").eqNullSafe(F.col("_first")), "left_semi")
+            .dropDuplicates(["sample_id"]).orderBy("sample_id"))
 
 
 def number_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +210,17 @@ def informative_attribute_values(spark: SparkSession, folder: str) -> DataFrame:
                                    F.col("e.value").alias("value"))
 
 
+def attribute_histograms(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
+    """Equal-width bins of the stated weights and pack sizes."""
+    values = informative_attribute_values(spark, folder)
+    return P.histogram(values, {a: F.when(F.col("attribute") == a, F.col("value")) for a in ("weight", "pack_size")}, bins)
+
+
+def attribute_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of the presence flags."""
+    return P.describe_numeric(_flags(spark, folder), {c: F.col(c) for c in ("has_weight", "has_pack", "has_unit")})
+
+
 def top_units(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most common unit words (ties by code point), 'unknown' included."""
     counts = _flags(spark, folder).groupBy("unit_type").agg(F.count(F.lit(1)).alias("n"))
@@ -239,7 +260,8 @@ def profile_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "box_stats": price_box_stats_by_length(spark, folder, measures=m),
         "text": text_length_stats(spark, folder, measures=m),
         "attributes": attribute_presence(spark, folder),
-        "informative_attributes": informative_attribute_values(spark, folder),
+        "attribute_flags": attribute_flag_summary(spark, folder),
+        "attribute_histograms": attribute_histograms(spark, folder),
         "top_units": top_units(spark, folder),
         "top_words": top_words(spark, folder),
         "correlations": price_text_correlations(spark, folder, measures=m),

@@ -4,6 +4,7 @@ whatever the batching, across a restart."""
 import os
 import tempfile
 
+import pytest
 
 from pricelens.operators import assets as A
 from pricelens.operators.fetch import fetch_assets
@@ -29,6 +30,12 @@ def test_fetch_twice_transfers_nothing(spark):
     assert leftovers == [] and sorted(os.listdir(os.path.join(dest, "train"))) == ["a.jpg"]
 
 
+def test_fetch_refuses_a_folder_that_python_cannot_write(spark):
+    links = spark.createDataFrame([("train", "file:///a.jpg", "a.jpg")], "split string, url string, filename string")
+    with pytest.raises(ValueError, match="mounted folder"):
+        fetch_assets(links, "hdfs://store/photos")
+
+
 def test_stream_equals_batch_across_restart(spark, sf001):
     import pyarrow as pa
     import pyarrow.compute as pc
