@@ -20,20 +20,14 @@ def catalog(spark):
 
 
 def test_attribute_distributions(spark, catalog):
-    values = {}
-    for r in profiling.informative_attribute_values(spark, catalog).collect():
-        values.setdefault(r.attribute, []).append(r.value)
     bins = profiling.attribute_histograms(spark, catalog).collect()
-    for attribute, found in values.items():
-        own = sorted((r for r in bins if r.measure == attribute), key=lambda r: r.bin)
-        assert len(own) == 20 and sum(r.n for r in own) == len(found)
-        for r in own:
-            assert r.n == sum(r.lo <= v < r.hi or (r.bin == 19 and v == r.hi) for v in found)
-    assert values
+    assert len(bins) == 40
+    # Weights span 1 to 21 in steps of 1; the only pack size lies in the middle of a range of 1.
+    assert {(r.measure, r.bin): r.n for r in bins if r.n} == {
+        ("weight", 0): 1, ("weight", 1): 1, ("weight", 19): 1, ("pack_size", 10): 1}
     flags = {r.measure: r for r in profiling.attribute_flag_summary(spark, catalog).collect()}
-    present = profiling.attribute_presence(spark, catalog).first()
     assert all(r["count"] == 4 for r in flags.values())
-    assert flags["has_weight"].mean == present.with_weight / 4 and flags["has_unit"].mean == present.with_unit / 4
+    assert {m: r.mean for m, r in flags.items()} == {"has_weight": 0.75, "has_pack": 0.25, "has_unit": 0.75}
 
 
 def test_units_and_weights_need_no_vectors(spark, catalog):
