@@ -84,6 +84,7 @@ def test_only_unseen_pairs_are_scanned(spark):
     got = scan_versions(df(FAKE[1], FAKE[3], FAKE[3]), ledger)
     assert [len(r.found) for r in got.orderBy("doc_id").collect()] == [len(spans(FAKE[1])), 1, 1]
     assert spark.read.parquet(ledger).count() == 3
+    scan_versions(df(FAKE[0]), ledger)
     newer = (Rule("assign", 2, "abc[a-z]+", 0, 1), *RULES[1:])
     got = scan_versions(df(FAKE[0]), ledger, newer).first()
     assert [tuple(f) for f in got.found] == [(15, 1, "assign", 23)]
