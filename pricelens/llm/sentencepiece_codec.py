@@ -44,9 +44,9 @@ def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
 class Codec:
     """A tokenizer equal to the SentencePiece model serialised in ``data``.
 
-    Where no piece reaches from one word into the next, words are encoded one
-    by one and remembered, up to ``remembered`` of them, since most words of a
-    text have been seen before.
+    Where a mark begins every text and no piece reaches from one word into the
+    next, words are encoded one by one and remembered, up to ``remembered`` of
+    them, since most words of a text have been seen before.
     """
 
     def __init__(self, data: bytes, remembered: int = 500_000):
@@ -70,7 +70,7 @@ class Codec:
         self.normalizer = normalizers.Sequence(steps) if steps else None
         strip = [decoders.Strip(" ", 1, 0)] if self.prefix else []
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
-        self.by_word = not any(MARK in p.lstrip(MARK) for p in scores)
+        self.by_word = bool(self.prefix) and not any(MARK in p.lstrip(MARK) for p in scores)
         # What each id stands for; an unknown piece, as an invalid byte, equals no text.
         self.spelled = [bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE else b"\xff" if p.type == kinds.UNKNOWN
                         else p.piece.encode() for p in proto.pieces]
@@ -80,37 +80,36 @@ class Codec:
         """Free the memory of remembered words; the process may live on."""
         self.known, self.lossy = {}, set()
 
-    def _units(self, text: str) -> list[str]:
-        """The normalised text, cut before the marks that begin its words."""
-        if self.normalizer:
-            text = self.normalizer.normalize_str(text)
+    def _words(self, text: str) -> list[str]:
+        """What follows each mark of a normalised text.  Marks that begin a
+        word are left out, as nearly all words are shorter to keep that way."""
         if not text:
             return []
-        text = self.prefix + text.replace(" ", MARK)
         if not self.by_word:
-            return [text]
-        if MARK * 2 in text or text[0] != MARK or text[-1] == MARK:
-            return UNIT.findall(text)
-        return [MARK + w for w in text[1:].split(MARK)]
+            return [text.replace(" ", MARK)]
+        if "  " in text or text[0] == " " or text[-1] == " " or MARK in text:
+            return [u[1:] for u in UNIT.findall(MARK + text.replace(" ", MARK))]
+        return text.split(" ")
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """The ids of every text, and whether they decode to the same text."""
-        units = [self._units(t) for t in texts]
-        fresh = set(itertools.chain.from_iterable(units))
+        plain = [self.normalizer.normalize_str(t) for t in texts] if self.normalizer else texts
+        words = [self._words(t) for t in plain]
+        fresh = set(itertools.chain.from_iterable(words))
         if len(self.known) + len(fresh) > self.remembered:
             self.forget()
         fresh = list(fresh.difference(self.known))
         for k in range(0, len(fresh), BATCH_WORDS):
             part = fresh[k:k + BATCH_WORDS]
-            for unit, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+            units = [self.prefix + w for w in part]
+            for word, unit, e in zip(part, units, self.tokenizer.encode_batch_fast(units, add_special_tokens=False), strict=True):
                 ids = e.ids
-                self.known[unit] = array("i", ids).tobytes()
+                self.known[word] = array("i", ids).tobytes()
                 if b"".join([self.spelled[i] for i in ids]) != unit.encode():
-                    self.lossy.add(unit)
+                    self.lossy.add(word)
         get = self.known.__getitem__
-        out = [np.frombuffer(b"".join(map(get, u)), np.int32) for u in units]
-        same = [MARK not in t and self.lossy.isdisjoint(u) and (self.normalizer is None or self.normalizer.normalize_str(t) == t)
-                for t, u in zip(texts, units, strict=True)]
+        out = [np.frombuffer(b"".join(map(get, w)), np.int32) for w in words]
+        same = [t == p and MARK not in t and self.lossy.isdisjoint(w) for t, p, w in zip(texts, plain, words, strict=True)]
         return out, same
 
     def decode(self, ids: list[list[int]]) -> list[str]:
