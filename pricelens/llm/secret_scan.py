@@ -105,7 +105,7 @@ def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """The ledger's rows; a folder not written yet is an empty ledger."""
     path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
     if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.range(0).select(F.from_json(F.lit("{}"), LEDGER_SCHEMA).alias("row")).select("row.*")
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
