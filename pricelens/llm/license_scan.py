@@ -54,10 +54,10 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, min_d
     rows are all reported; other columns are not carried.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(sorted(templates.items()), "name string, text string").select("name", word_pairs(F.col("text")).alias("pairs"))
-    known = [r for r in known.orderBy("name").collect() if r.pairs]
-    bound = F.array(*(F.struct(F.lit(r.name).alias("name"), F.array(*map(F.lit, r.pairs)).alias("pairs"),
-                               F.lit(len(r.pairs)).alias("size")) for r in known)) if known else None
+    known = spark.range(1).select(*(word_pairs(F.lit(text)).alias(name) for name, text in sorted(templates.items()))).first()
+    known = [(name, pairs) for name, pairs in zip(sorted(templates), known, strict=True) if pairs]
+    bound = F.array(*(F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, pairs)).alias("pairs"),
+                               F.lit(len(pairs)).alias("size")) for name, pairs in known)) if known else None
     kind = "array<struct<dice: double, name: string>>"
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     passages = F.array_union(F.split(text, "\n"), F.split(text, r"\n[\x20\t\r]*\n"))
