@@ -4,8 +4,8 @@ The probability of a word after another mixes three estimates: the pair's
 share of what followed the first word, the second word's share of all words,
 and an equal share for every known word and one unknown.  How far each is
 trusted depends on how often the first word was seen, and is learned by
-expectation-maximisation on training documents that are taken out of the
-counts while they are predicted.
+expectation-maximisation on all training documents, each taken out of the
+counts while it is predicted.
 
 Counts grow with the corpus and are never broadcast.  Documents are packed
 into blocks; each block asks for the corpus counts of its distinct words and
@@ -32,7 +32,6 @@ from pricelens.sources.tables import read_table
 END = np.uint64(0x51ED270B9F6C4E2D)
 BLOCK_BYTES = 8 << 20
 GROUP_KEYS = 3_000_000
-WEIGHT_BLOCKS = 16
 BUCKETS = 64
 NONE = -(1 << 20)
 
@@ -222,15 +221,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     kind = rows.schema["_id"].dataType.simpleString()
     blocks = settled(rows.mapInArrow(_encode, f"block bigint, ids array<{kind}>, held binary, sizes binary, words binary, tokens binary, "
                                      "n_tokens bigint, n_train bigint"))
-    draw = F.hash("block")
-    size = blocks.agg(F.sum("n_tokens").alias("n"), F.sum("n_train").alias("train"),
-                      F.percentile_approx(draw, 1 / WEIGHT_BLOCKS).alias("cut")).first()
+    size = blocks.agg(F.sum("n_tokens").alias("n"), F.sum("n_train").alias("train")).first()
     total, groups = size.train or 0, int((size.n or 0) // group_keys) + 1
     asked = blocks.mapInArrow(_ask(groups), "group bigint, block bigint, words binary, word_counts binary, pairs binary, pair_counts binary")
     answers = settled(asked.groupBy("group").applyInArrow(_add_up, "block bigint, group bigint, word_total binary, pair_total binary, vocabulary bigint"))
     vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
-    some = draw <= F.lit(size.cut)
-    cells = (blocks.where(some).groupBy("block").cogroup(answers.where(some).groupBy("block"))
+    cells = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
              .applyInArrow(_cells(total, vocabulary), "bucket bigint, pair bigint, word bigint, n bigint")
              .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect())
     weights = learn_weights(np.array(sorted(tuple(c) for c in cells), np.int64).reshape(-1, 4))

@@ -75,6 +75,16 @@ def test_weights_follow_the_data():
     assert abs(found.sum() - 1) < 1e-9 and found[0] > found[1] > 0 and shares[0] > shares[1]
 
 
+def test_weights_come_from_every_training_text(spark, monkeypatch):
+    seen, learn = [], lm.learn_weights
+    monkeypatch.setattr(lm, "learn_weights", lambda cells: seen.append(int(cells[:, 3].sum())) or learn(cells))
+    docs = [(i, f"a b c{i}", i % 3 == 0) for i in range(60)]
+    # Each partition becomes a block of its own, some without a training text.
+    df = spark.createDataFrame(docs, "doc_id long, text string, h boolean").repartitionByRange(20, "h", "doc_id")
+    assert lm.score_texts(df, F.col("h")).count() == 60
+    assert seen == [4 * sum(not held for *_, held in docs)]
+
+
 def test_better_than_counts_on_held_out_texts(spark, data_root):
     rows = lm.document_scores(spark, f"{data_root}/sf0.1").where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]
