@@ -28,6 +28,7 @@ from pricelens.sources.tables import read_table
 MIN_LANGUAGE_SHARE = 0.4
 BROADCAST_ROWS = 1_000_000
 BLANK = "[removed]"
+NEAR_PERCENT = 80
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -57,9 +58,10 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group;
-    of rows repeating an id, one stays.  Rows without an id stay."""
-    found = settled(near_duplicates(docs).select("doc_id", "kept"))
+    """Keep the document with the smallest id of each group of documents that
+    share four fifths of their word sequences; of rows repeating an id, one
+    stays.  Rows without an id stay."""
+    found = settled(near_duplicates(docs, percent=NEAR_PERCENT).select("doc_id", "kept"))
     kept = docs.join(_small(found.where("NOT kept").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
     repeated = settled(found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():

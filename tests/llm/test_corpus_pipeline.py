@@ -36,6 +36,13 @@ def test_each_stage_decides(spark, folder):
     assert pipeline.encode_documents(spark, docs, folder).where("restored AND n_tokens > 10").count() == 4
 
 
+def test_copies_that_share_four_fifths_go(spark, folder):
+    words = [f"w{i}" for i in range(104)]
+    # 100 and 101 word sequences, 90 of them in both: 0.81 of the union.
+    docs = table(spark, [(1, " ".join(words)), (2, " ".join(words[:94] + [f"v{i}" for i in range(11)]))])
+    assert [r.doc_id for r in pipeline.keep_one_of_each_group(spark, docs, folder).collect()] == [1]
+
+
 def test_empty_table(spark, folder):
     docs = table(spark, [(1, "x")]).limit(0)
     for _, stage in pipeline.STAGES:
