@@ -13,7 +13,7 @@ import itertools
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,14 +71,13 @@ class Codec:
         strip = [decoders.Strip(" ", 1, 0)] if self.prefix else []
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
         self.by_word = bool(self.prefix) and not any(MARK in p.lstrip(MARK) for p in scores)
-        # What each id stands for; an unknown piece, as an invalid byte, equals no text.
-        self.spelled = [bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE else b"\xff" if p.type == kinds.UNKNOWN
-                        else p.piece.encode() for p in proto.pieces]
-        self.remembered, self.known, self.lossy = remembered, {}, set()
+        # The bytes that each id decodes to.
+        self.spelled = [bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
+        self.remembered, self.known = remembered, {}
 
     def forget(self) -> None:
         """Free the memory of remembered words; the process may live on."""
-        self.known, self.lossy = {}, set()
+        self.known = {}
 
     def _words(self, text: str) -> list[str]:
         """What follows each mark of a normalised text.  Marks that begin a
@@ -91,8 +90,8 @@ class Codec:
             return [u[1:] for u in UNIT.findall(MARK + text.replace(" ", MARK))]
         return text.split(" ")
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
-        """The ids of every text, and whether they decode to the same text."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text."""
         plain = [self.normalizer.normalize_str(t) for t in texts] if self.normalizer else texts
         words = [self._words(t) for t in plain]
         fresh = set(itertools.chain.from_iterable(words))
@@ -102,18 +101,29 @@ class Codec:
         for k in range(0, len(fresh), BATCH_WORDS):
             part = fresh[k:k + BATCH_WORDS]
             units = [self.prefix + w for w in part]
-            for word, unit, e in zip(part, units, self.tokenizer.encode_batch_fast(units, add_special_tokens=False), strict=True):
-                ids = e.ids
-                self.known[word] = array("i", ids).tobytes()
-                if b"".join([self.spelled[i] for i in ids]) != unit.encode():
-                    self.lossy.add(word)
+            for word, e in zip(part, self.tokenizer.encode_batch_fast(units, add_special_tokens=False), strict=True):
+                self.known[word] = array("i", e.ids).tobytes()
         get = self.known.__getitem__
-        out = [np.frombuffer(b"".join(map(get, w)), np.int32) for w in words]
-        same = [t == p and MARK not in t and self.lossy.isdisjoint(w) for t, p, w in zip(texts, plain, words, strict=True)]
-        return out, same
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        return [np.frombuffer(b"".join(map(get, w)), np.int32) for w in words]
+
+    def decode(self, ids: Iterable[np.ndarray]) -> Iterator[str]:
+        """The text of every sequence of ids.  Joining their bytes is several
+        times faster than the library's decoder, which is left to decide what
+        stands for bytes that form no text."""
+        get = self.spelled.__getitem__
+        for one in ids:
+            one = one.tolist()
+            try:
+                text = b"".join(map(get, one)).decode()
+            except UnicodeDecodeError:
+                yield self.tokenizer.decode(one, skip_special_tokens=False)
+            else:
+                yield text[1:] if self.prefix and text[:1] == " " else text
+
+    def encode_and_decode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """The ids of every text, and whether decoding them gave it back."""
+        ids = self.encode(texts)
+        return ids, [t == back for t, back in zip(texts, self.decode(ids), strict=True)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -141,7 +151,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         codec = _codec(shared.value)
         for whole in batches:
             for batch in slices(whole, "_text", 1 << 20):
-                ids, same = codec.encode([t or "" for t in batch.column("_text").to_pylist()])
+                ids, same = codec.encode_and_decode([t or "" for t in batch.column("_text").to_pylist()])
                 sizes = np.array([len(i) for i in ids])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
                                                  pa.array(np.concatenate(ids)), mask=batch.column("_text").is_null())
@@ -163,7 +173,7 @@ def decode_ids(rows: DataFrame, model: bytes, ids_col: str = "token_ids", text_c
     def decode(ids):
         import pandas as pd
 
-        texts = _codec(shared.value).decode([[] if i is None else list(i) for i in ids])
+        texts = _codec(shared.value).decode(np.array([] if i is None else i, np.int32) for i in ids)
         return pd.Series([None if i is None else t for i, t in zip(ids, texts, strict=True)], dtype=object)
 
     return rows.withColumn(text_col, decode(F.col(ids_col)))

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
@@ -30,10 +31,22 @@ def test_odd_texts(spark, model):
     assert encode_texts(df.limit(0), model).collect() == []
 
 
+def test_every_text_is_decoded(model, monkeypatch):
+    own, decode, seen = Codec(model), Codec.decode, []
+    monkeypatch.setattr(own, "decode", lambda ids: (seen.append(t) or t for t in decode(own, ids)))
+    assert all(own.encode_and_decode(TEXTS)[1]) and seen == TEXTS
+
+
+def test_any_ids_decode_as_in_the_library(model):
+    own, rng = Codec(model), np.random.default_rng(3)
+    ids = [rng.integers(0, top, 12) for top in [len(own.spelled), 260] * 200]
+    assert list(own.decode(ids)) == own.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+
+
 def test_forgetting_words_changes_nothing(model):
     few, many = Codec(model, remembered=3), Codec(model)
     for t in TEXTS[:13]:
-        assert few.encode([t, t + " again"])[0][1].tolist() == many.encode([t, t + " again"])[0][1].tolist()
+        assert few.encode([t, t + " again"])[1].tolist() == many.encode([t, t + " again"])[1].tolist()
 
 
 def test_unigram_model():
@@ -47,7 +60,7 @@ def test_unigram_model():
     data = proto.SerializeToString()
     original, own = sentencepiece.SentencePieceProcessor(model_proto=data), Codec(data)
     for text in ["ab", "a  b ab", "aab abb", " b "]:
-        assert own.encode([text])[0][0].tolist() == original.encode(text)
+        assert own.encode([text])[0].tolist() == original.encode(text)
 
 
 def test_tables(spark, model, sf001, odd):
