@@ -1,14 +1,22 @@
-"""Find licence notices in documents by comparing passages with templates.
+"""Find licence notices and licence texts in documents by comparing passages
+with templates.
 
-Lines and paragraphs are normalised to lower-case words and compared with
-every template by the Dice coefficient of their word pairs.  Two sets can only
-reach a coefficient if their sizes are close, which leaves few templates to
-compare each passage with.  Everything happens within a document's row.
+Lines, paragraphs and runs of as many words as a template has, wherever they
+begin and across line ends, are normalised to lower-case words and compared by
+the Dice coefficient of their word pairs.
+
+A coefficient needs a certain share of a template's pairs, so if a document
+lacks too many of some of them, its marks, no passage can reach it.  Where the
+marks stand tells where the runs begin.  Everything happens within a
+document's row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +40,49 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+# Each licence's notice and, where the package has it, its full text.
+TEXTS = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("licenses").iterdir() if f.name.endswith(".txt")}
+TEMPLATES = {name: [notice, *filter(None, [TEXTS.get(name)])] for name, notice in NOTICES.items()}
 
 
 def word_pairs(text: Column) -> Column:
-    """Distinct pairs of consecutive normalised words; a single word counts as
-    a pair with nothing."""
+    """Pairs of consecutive normalised words; a single word counts as a pair
+    with nothing."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    pairs = lambda w: F.when(F.size(w) == 1, w).otherwise(
-        F.transform(indices(F.size(w) - 1), lambda i: F.concat_ws(" ", F.get(w, i), F.get(w, i + 1))))
-    return F.array_distinct(let(words, pairs))
+    return let(words, lambda w: F.when(F.size(w) == 1, w).otherwise(
+        F.transform(indices(F.size(w) - 1), lambda i: F.concat_ws(" ", F.get(w, i), F.get(w, i + 1)))))
+
+
+def _marks(pairs: list[str], min_dice: float) -> tuple[list[str], int]:
+    """Pairs by which to notice a template, and how many of them any passage
+    that reaches the coefficient must hold.  Pairs that the template has once
+    come first, then long ones, as they are rare elsewhere."""
+    counts = Counter(pairs)
+    spare = len(counts) - math.ceil(min_dice * len(counts) / (2 - min_dice) - 1e-9)
+    marks = sorted(counts, key=lambda p: (counts[p], -len(p), p))[:max(spare + 1, len(counts) // 2)]
+    return marks, len(marks) - spare
+
+
+def _template(name: str, pairs: list[str], min_dice: float) -> Column:
+    fixed = lambda items: F.split(F.lit("\n".join(map(str, items))), "\n")
+    marks, least = _marks(pairs, min_dice)
+    places = {p: i for i, p in reversed([*enumerate(pairs)])}
+    return F.struct(F.lit(name).alias("name"), fixed(places).alias("pairs"), F.lit(len(places)).alias("size"), F.lit(len(pairs)).alias("length"),
+                    fixed(marks).alias("marks"), fixed(places[m] for m in marks).cast("array<int>").alias("places"), F.lit(least).alias("least"))
+
+
+def _runs(pairs: Column, template: Column) -> Column:
+    """The runs of a template's length that have one of its marks in place."""
+    places = F.transform(pairs, lambda p, i: i - F.get(template["places"], F.array_position(template["marks"], p).cast("int") - 1))
+    starts = F.array_distinct(F.filter(places, lambda s: s.isNotNull()))
+    return F.transform(starts, lambda s: F.array_distinct(
+        F.slice(pairs, F.greatest(s, F.lit(0)) + 1, template["length"] + F.least(s, F.lit(0)))))
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, min_dice: float = MIN_DICE,
+def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_dice: float = MIN_DICE,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``licenses``, the sorted identifiers whose
-    template some line or paragraph matches, ``n_licenses``, and ``matches``
+    """One row per row of ``docs``: ``licenses``, the sorted identifiers of
+    which some passage matches a template, ``n_licenses``, and ``matches``
     with the best coefficient of each.
 
     Of several templates that a passage matches, the closest counts, all of
@@ -54,20 +90,29 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, min_d
     rows are all reported; other columns are not carried.
     """
     spark = docs.sparkSession
-    known = spark.range(1).select(*(word_pairs(F.lit(text)).alias(name) for name, text in sorted(templates.items()))).first()
-    known = [(name, pairs) for name, pairs in zip(sorted(templates), known, strict=True) if pairs]
-    bound = F.array(*(F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, pairs)).alias("pairs"),
-                               F.lit(len(pairs)).alias("size")) for name, pairs in known)) if known else None
+    given = [(name, text) for name in sorted(templates) for text in templates[name]]
+    known = spark.range(1).select(*(word_pairs(F.lit(text)).alias(f"t{i}") for i, (_, text) in enumerate(given))).first()
+    known = [(name, pairs) for (name, _), pairs in zip(given, known, strict=True) if pairs]
+    bound = F.array(*(_template(name, pairs, min_dice) for name, pairs in known)) if known else None
+    marks = F.split(F.lit("\n".join(sorted({m for _, pairs in known for m in _marks(pairs, min_dice)[0]}))), "\n")
+    single = F.lit(any(len(pairs) == 1 for _, pairs in known))
     kind = "array<struct<dice: double, name: string>>"
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    passages = F.array_union(F.split(text, "\n"), F.split(text, r"\n[\x20\t\r]*\n"))
+    passages = F.transform(F.array_union(F.split(text, "\n"), F.split(text, r"\n[\x20\t\r]*\n")), lambda p: F.array_distinct(word_pairs(p)))
+    # A single word is a pair only where it stands alone.
+    noticed = lambda held: F.filter(bound, lambda t: (t["size"] == 1) | (
+        (F.size(held) >= t["least"]) & (F.size(F.array_intersect(held, t["marks"])) >= t["least"])))
     # 2 * min / (size + size) must reach the coefficient.
     close = lambda g, t: 2 * F.least(F.size(g), t["size"]) >= min_dice * (F.size(g) + t["size"])
-    scored = lambda g: F.transform(F.filter(bound, lambda t: close(g, t)), lambda t: F.struct(
+    scored = lambda g, some: F.transform(F.filter(some, lambda t: close(g, t)), lambda t: F.struct(
         (2 * F.size(F.array_intersect(g, t["pairs"])) / (F.size(g) + t["size"])).alias("dice"), t["name"].alias("name")))
     best = lambda s: F.filter(s, lambda x: (x["dice"] >= min_dice) & (x["dice"] == F.array_max(s)["dice"]))
-    found = (F.flatten(F.transform(passages, lambda p: let(let(word_pairs(p), scored), best))) if known
-             else F.array()).cast(kind)
+    compared = lambda pairs, some: F.flatten(F.transform(
+        F.concat(passages, F.flatten(F.transform(some, lambda t: _runs(pairs, t)))), lambda g: let(scored(g, some), best)))
+    none = F.array().cast(kind)
+    in_text = lambda pairs: let(F.array_intersect(pairs, marks), lambda held: F.when((F.size(held) > 0) | single, let(
+        noticed(held), lambda some: F.when(F.size(some) > 0, compared(pairs, some)).otherwise(none))).otherwise(none))
+    found = (let(word_pairs(text), in_text) if known else none).cast(kind)
     names = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["name"])))
     top = F.transform("licenses", lambda n: F.array_max(F.filter("matches", lambda m: m["name"] == n)))
     return (docs.select(F.col(id_col).alias("_id"), found.alias("matches")).withColumn("licenses", names)

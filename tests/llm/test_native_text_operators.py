@@ -7,7 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from pricelens.llm.host_quality import document_quality, judged_documents
-from pricelens.llm.license_scan import NOTICES, document_licenses, find_licenses
+from pricelens.llm.license_scan import NOTICES, TEXTS, document_licenses, find_licenses
 from pricelens.llm.secret_scan import RULES, Rule, documents_with_secrets, scan_versions
 from pricelens.llm.sharding import interleaved_shards, sixteen_shards
 
@@ -139,3 +139,11 @@ def test_licenses(spark, sf001, odd):
         [(i, licenses(t)) for i, t in [*enumerate(texts), (3, texts[3]), (None, texts[3])]], key=str)
     assert licenses(texts[6]) == ["GPL-3.0"]
     assert find_licenses(df, {}).first().licenses == [] and find_licenses(df.limit(0)).collect() == []
+
+
+def test_licenses_within_lines_and_over_paragraphs(spark):
+    prose = "the old house was there for all of us to see that day " * 20
+    texts = {"MIT": "This project is released under the MIT License.", "GPL-3.0": f"{prose}this work is licensed under the GNU\nGeneral Public License, version 3, {prose}"}
+    docs = [*texts.items(), *((n, f"Copyright (c) 2020 A. Person\n\n{t}\n{prose}") for n, t in TEXTS.items()), (None, prose)]
+    got = find_licenses(spark.createDataFrame(docs, "name string, text string"), id_col="name").select("name", "licenses")
+    assert rows(got) == sorted([(n, [n] if n else []) for n, _ in docs], key=str)
