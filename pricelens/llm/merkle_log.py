@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.graph import settled
+from pricelens.llm.lookups import with_facts
 from pricelens.session import fresh_path, ship_package
 from pricelens.sources.tables import read_table
 
@@ -188,7 +189,8 @@ def dataset_proofs(leaves: DataFrame, order: list[str], path: str, run_levels: i
     above = settled(add_proofs(tops, f"{path}/top", run_levels=run_levels).select(
         F.col("name").alias("tree"), F.col("digest").alias("subroot"), "steps"))
     proved = add_proofs(placed, f"{path}/trees", above, run_levels)
-    return proved.join(above.drop("steps"), "tree").select(
+    sizes = placed.groupBy("tree").agg(F.count("*").alias("held"))
+    return with_facts(proved, above.drop("steps").join(sizes, "tree"), "tree", "held").select(
         F.when(F.col("tree") != "", F.expr("substring(tree, 2)")).alias("tree"),
         *(c for c in proved.columns if c not in ("tree", "steps")), "subroot", F.lit(root).alias("root"), "steps")
 
