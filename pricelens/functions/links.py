@@ -99,3 +99,8 @@ def has_suffix_ci(name, extensions) -> Column:
         c = low.endswith(ext)
         cond = c if cond is None else cond | c
     return cond
+
+
+def decoded_path(path) -> Column:
+    """A path whose special characters are written as ``%..``, in plain text."""
+    return F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))
