@@ -1,201 +1,202 @@
-"""Fitted feature steps: weight median, unit indicators, vector medians,
-robust scaling and the token vocabulary, bundled as one persisted state.
-
-Fitting aggregates small statistics tables (one value per feature
-position, one row per category or token) with distributed exact
-quantiles; only those bounded statistics reach the driver.  Applying the
-state is a projection plus two lookups: the vector join by id and the
-broadcast vocabulary join.  Scoring never refits anything.
+"""Features of a product: stated weight, pack size and unit, image vector,
+all scaled by what training rows show, and the text's tokens.
+
+What is learned is a table with one row per feature: its name, the value that
+stands in where it is missing, its median and its interquartile range.  The
+table may hold any number of units: it is put together by Spark and reaches
+the rows as one broadcast row, so plans stay as small as with three units.
+``ProductFeatures`` learns it as a Spark ML estimator, and its model is saved
+and loaded with the pipeline that it is part of.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass, field
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable,
+                             MLReader, MLWritable, MLWriter)
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.attributes import model_attributes
-from pricelens.functions.prices import log_target
 from pricelens.functions.text import tokenize, tokenize_fused
-from pricelens.operators import vocab as V
 from pricelens.operators.ranking import exact_quantiles
+from pricelens.operators.vector_stats import filled_quantiles
+from pricelens.session import materialize
 
-
-@dataclass
-class FeatureState:
-    """Everything the feature steps learn from training rows."""
-    stop_words: list[str]
-    weight_median: float
-    unit_categories: list[str]
-    embedding_dim: int
-    embedding_medians: list[float]
-    scale_medians: list[float] = field(default_factory=list)
-    scale_ranges: list[float] = field(default_factory=list)
-    vocab_size: int = V.DEFAULT_VOCAB_SIZE
-    max_len: int = V.DEFAULT_MAX_LEN
-    vocab_path: str = ""
-    tokenizer: str = "model"
-
-    @property
-    def indicator_categories(self) -> list[str]:
-        """Categories with an indicator: all but the first in code-point order."""
-        return self.unit_categories[1:]
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        save_json(spark, asdict(self), path + "/features.json")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureState":
-        return cls(**load_json(spark, path + "/features.json"))
-
-
-def save_json(spark: SparkSession, doc: dict, path: str) -> None:
-    """Write a small JSON document through Spark, so any shared file system works."""
-    spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+NUMBERS = ("weight", "pack_size")
+TOKENIZERS = {"model": tokenize, "fused": tokenize_fused}
+TABLE = "position int, name string, kind string, fill double, median double, spread double"
 
 
-def load_json(spark: SparkSession, path: str) -> dict:
-    rows = spark.read.text(path).collect()
-    return json.loads("".join(r.value for r in rows))
+def attributes(rows: DataFrame, text: str = "catalog_content") -> DataFrame:
+    """Add each product's stated weight, pack size and unit."""
+    return rows.select("*", *model_attributes(F.col(text)))
 
 
-def tokens_of(text, state_or_kind, stop_words=None):
-    """The tokenizer a state was fitted with: 'model' (ASCII runs, no
-    one-character tokens) or 'fused' (punctuation deleted, no length limit)."""
-    kind = state_or_kind if isinstance(state_or_kind, str) else state_or_kind.tokenizer
-    stop = stop_words if stop_words is not None else state_or_kind.stop_words
-    return tokenize_fused(text, stop) if kind == "fused" else tokenize(text, stop)
+def median_of(rows: DataFrame, column: str) -> float:
+    """Exact median of a column (0.0 when it has no values)."""
+    row = exact_quantiles(rows, column, [0.5]).first()
+    return float(row.value) if row else 0.0
 
 
-def _collect_scalar(df: DataFrame, col: str):
-    row = df.select(col).first()
-    return None if row is None else row[0]
+def unit_categories(units: DataFrame) -> DataFrame:
+    """One row ``categories``: the distinct units in code-point order.  Every
+    product has one indicator for each, so the list fits in a row."""
+    return units.select("unit").distinct().agg(F.array_sort(F.collect_list("unit")).alias("categories"))
 
 
-def median_of(df: DataFrame, col: str) -> float:
-    """Exact median of a column (0.0 when it has no values)."""
-    q = exact_quantiles(df, col, [0.5])
-    v = _collect_scalar(q, "value")
-    return 0.0 if v is None else float(v)
+def indicators(unit: Column, categories: Column) -> Column:
+    """One 0/1 per category but the first; unseen units give all zeros."""
+    return F.transform(F.slice(categories, 2, F.greatest(F.size(categories) - 1, F.lit(0))), lambda c: (c == unit).cast("int"))
 
 
-def unit_categories(attrs: DataFrame) -> list[str]:
-    """Distinct units sorted by code point.  Every product's features have one
-    place for each, so the list is never longer than what one row holds."""
-    rows = attrs.select("unit").distinct().collect()
-    return sorted((r.unit for r in rows), key=lambda s: s.encode("utf-8"))
+def filled_vector(vector: Column, medians: Column) -> Column:
+    """The vector with missing positions, or all of them, replaced by medians."""
+    return F.when(vector.isNull(), medians).otherwise(F.zip_with(vector, medians, lambda x, m: F.coalesce(x.cast("double"), m)))
+
+
+def vector_medians(vectors: DataFrame, dim: int) -> list[float]:
+    """Median of each position of ``embedding`` (0.0 where none has a value)."""
+    return filled_quantiles(vectors, "embedding", 1, dim)[0]
+
+
+def _unit_features(rows: DataFrame, total: int) -> DataFrame:
+    """Features of the unit indicators.  Quantiles of zeros and ones follow
+    from how many ones there are."""
+    first = Window.orderBy(F.col("unit"))  # one row per unit
+    counts = rows.groupBy("unit").agg(F.count("*").alias("n")).withColumn("i", F.row_number().over(first)).where("i > 1")
+
+    def quantile(p: float) -> Column:
+        place, zeros = (total - 1) * p, F.lit(total) - F.col("n")
+        return F.least(F.greatest(F.lit(place) - (zeros - 1), F.lit(0.0)), F.lit(1.0))
+
+    return counts.select((F.col("i")).cast("int").alias("position"), F.col("unit").alias("name"), F.lit("unit").alias("kind"), F.lit(0.0).alias("fill"),
+                         quantile(0.5).alias("median"), (quantile(0.75) - quantile(0.25)).alias("spread"))
+
+
+def fit_feature_table(rows: DataFrame, dim: int) -> DataFrame:
+    """Learn the feature table from ``catalog_content`` and ``embedding``.
+
+    Features are the weight, the pack size, one indicator per unit but the
+    first in code-point order, and ``dim`` vector positions.
+    """
+    spark = rows.sparkSession
+    stated = materialize(attributes(rows.select("catalog_content")).drop("catalog_content"), "attributes")
+    total = stated.count()
+    fills, quantiles = filled_quantiles(stated, F.array(*(F.col(c).cast("double") for c in NUMBERS)), total, len(NUMBERS))
+    numbers = [(i, name, "number", fills[i], quantiles[i][1], quantiles[i][2] - quantiles[i][0]) for i, name in enumerate(NUMBERS)]
+    fills, quantiles = filled_quantiles(rows.where(F.col("embedding").isNotNull()), "embedding", total, dim)
+    units = _unit_features(stated, total)
+    before = units.count() + len(NUMBERS)
+    image = [(before + i, f"embedding_{i}", "image", fills[i], q[1], q[2] - q[0]) for i, q in enumerate(quantiles)]
+    return spark.createDataFrame(numbers + image, TABLE).unionByName(units)
+
+
+def _layout(table: DataFrame) -> DataFrame:
+    """The feature table as one row of arrays, in feature order."""
+    ordered = F.array_sort(F.collect_list(F.struct("position", "name", "kind", "fill", "median", "spread")))
+    kind = lambda k, f: F.transform(F.filter("_f", lambda x: x["kind"] == k), lambda x: x[f])
+    return table.agg(ordered.alias("_f")).select(
+        F.transform("_f", lambda x: x["median"]).alias("_median"), F.transform("_f", lambda x: x["spread"]).alias("_spread"),
+        kind("unit", "name").alias("_units"), kind("image", "fill").alias("_image"), kind("number", "fill")[0].alias("_weight"))
+
+
+def apply_feature_table(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Add attributes, ``weight_filled``, ``indicators``, ``embedding_filled``
+    and ``features``, the scaled array of all of them: (x - median) divided by
+    the interquartile range, or by 1 where that is 0.  No row is dropped."""
+    known = attributes(rows).crossJoin(F.broadcast(_layout(table)))
+    known = (known.withColumn("weight_filled", F.coalesce("weight", "_weight"))
+             .withColumn("indicators", F.transform("_units", lambda u: (u == F.col("unit")).cast("int")))
+             .withColumn("embedding_filled", filled_vector(F.col("embedding"), F.col("_image"))))
+    raw = F.concat(F.array("weight_filled", "pack_size"), F.transform("indicators", lambda i: i.cast("double")), "embedding_filled")
+    scaled = F.zip_with(F.zip_with(raw, "_median", lambda x, m: x - m), "_spread", lambda d, s: d / F.when(s == 0, 1.0).otherwise(s))
+    return known.withColumn("features", scaled).drop("_median", "_spread", "_units", "_image", "_weight")
+
+
+def align_features(rows: DataFrame, table: DataFrame, key: str = "sample_id", fills: dict[str, float] | None = None) -> DataFrame:
+    """``key, features`` of a table whose columns may be missing, extra or in
+    another order: one value per row of the feature table, in its order.
+
+    A feature without a column gets its value in ``fills``, else 0.0; columns
+    that are no feature are dropped.  Names are case-sensitive.  A missing
+    value in a column that exists stays missing.
+    """
+    named = [c for c in rows.columns if c != key]
+    columns = rows.sparkSession.createDataFrame([*enumerate(named)], "place int, name string")
+    given = rows.sparkSession.createDataFrame(list((fills or {}).items()), "name string, value double")
+    slots = table.join(F.broadcast(columns), "name", "left").join(F.broadcast(given), "name", "left").agg(
+        F.array_sort(F.collect_list(F.struct("position", "place", F.coalesce("value", F.lit(0.0)).alias("value")))).alias("_slots"))
+    # Positions, not names, tell columns apart that differ only in case.
+    renamed = rows.toDF(*(f"_c{i}" for i in range(len(rows.columns))))
+    place = {c: f"_c{i}" for i, c in enumerate(rows.columns)}
+    values = F.array(*(F.col(place[c]).try_cast("double") for c in named)) if named else F.array().cast("array<double>")
+    features = F.transform("_slots", lambda s: F.when(s["place"].isNull(), s["value"]).otherwise(F.get("_values", s["place"])))
+    return (renamed.select(F.col(place[key]).alias(key), values.alias("_values")).crossJoin(F.broadcast(slots))
+            .select(key, features.alias("features")))
+
+
+class _ProductParams(Params):
+    stopWords = Param(Params._dummy(), "stopWords", "words left out of the tokens", TypeConverters.toListString)
+    tokenizer = Param(Params._dummy(), "tokenizer", "how text is cut: model or fused", TypeConverters.toString)
+
+    def tokens(self, text: str = "catalog_content") -> Column:
+        return TOKENIZERS[self.getOrDefault(self.tokenizer)](F.col(text), self.getOrDefault(self.stopWords))
+
+
+class ProductFeatures(Estimator, _ProductParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the feature table from columns ``catalog_content`` and
+    ``embedding`` (missing where a product has no image)."""
+
+    @keyword_only
+    def __init__(self, *, stopWords: list[str] | None = None, tokenizer: str = "model"):
+        super().__init__()
+        self._set(stopWords=stopWords or [], tokenizer=tokenizer)
+
+    def _fit(self, rows: DataFrame) -> "ProductFeaturesModel":
+        sizes = rows.where(F.col("embedding").isNotNull()).select(F.size("embedding").alias("d")).distinct().limit(2).collect()
+        if len(sizes) > 1:
+            raise ValueError("vectors of different lengths")
+        table = materialize(fit_feature_table(rows, sizes[0].d if sizes else 0), "feature_table")
+        return self._copyValues(ProductFeaturesModel(table))
+
+
+class ProductFeaturesModel(Model, _ProductParams, MLReadable, MLWritable):
+    """Adds tokens, attributes and scaled features to products.  Saved as
+    its settings and its feature table."""
+
+    def __init__(self, table: DataFrame | None = None):
+        super().__init__()
+        self.table = table
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return apply_feature_table(rows, self.table).withColumn("tokens", self.tokens())
+
+    def write(self) -> MLWriter:
+        return _TableWriter(self)
 
+    @classmethod
+    def read(cls) -> MLReader:
+        return _TableReader()
 
-def position_quantiles(df: DataFrame, vec: str, probs: list[float], dim: int) -> list[list[float | None]]:
-    """Exact per-position quantiles of an array column, one list per
-    probability, NULL elements ignored.  Positions are groups, so the work
-    spreads over positions and value buckets."""
-    long = df.select(F.posexplode(vec).alias("pos", "v")).where(F.col("v").isNotNull())
-    q = exact_quantiles(long, "v", probs, by=["pos"]).collect()
-    out = [[None] * dim for _ in probs]
-    index = {p: i for i, p in enumerate(probs)}
-    for r in q:
-        out[index[r.q]][r.pos] = r.value
-    return out
 
+class _TableWriter(MLWriter):
+    def __init__(self, stage: ProductFeaturesModel):
+        super().__init__()
+        self.stage = stage
 
-def embedding_medians(ids: DataFrame, vectors: DataFrame, dim: int) -> list[float]:
-    """Median of each vector position over ``ids`` (0.0 where none has a value)."""
-    owned = ids.select("sample_id").join(vectors, "sample_id", "inner")
-    found = position_quantiles(owned, "embedding", [0.5], dim)[0] if dim else []
-    return [0.0 if v is None else float(v) for v in found]
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+        self.stage.table.write.parquet(path + "/table")
 
 
-def filled_vector(vector, medians):
-    """The vector with missing positions, or all of them, replaced by medians."""
-    return F.when(vector.isNull(), medians).otherwise(
-        F.zip_with(vector, medians, lambda x, m: F.coalesce(x.cast("double"), m)))
-
-
-def attributes(df: DataFrame, text: str = "catalog_content") -> DataFrame:
-    return df.select("*", *model_attributes(F.col(text)))
-
-
-def indicator_array(unit, categories: list[str]):
-    """One 0/1 per category, in order; unseen units give all zeros."""
-    if not categories:
-        return F.array().cast("array<int>")
-    return F.array(*[F.when(unit == F.lit(c), 1).otherwise(0) for c in categories]).cast("array<int>")
-
-
-def _stats_row(spark: SparkSession, state: FeatureState) -> DataFrame:
-    """One-row table of fitted arrays, broadcast to every task."""
-    return spark.createDataFrame(
-        [(state.embedding_medians, state.scale_medians or None, state.scale_ranges or None)],
-        "_emb_med array<double>, _sc_med array<double>, _sc_rng array<double>")
-
-
-def raw_features(df: DataFrame, vectors: DataFrame, state: FeatureState) -> DataFrame:
-    """Unscaled feature array per row: filled weight, pack size, unit
-    indicators, then the filled image vector.  ``df`` needs sample_id and
-    catalog_content; ``vectors`` holds (sample_id, embedding)."""
-    spark = df.sparkSession
-    a = attributes(df)
-    a = a.withColumn("weight_filled", F.coalesce(F.col("weight"), F.lit(state.weight_median)))
-    a = a.withColumn("indicators", indicator_array(F.col("unit"), state.indicator_categories))
-    joined = a.join(vectors.select("sample_id", F.col("embedding").alias("_vec")), "sample_id", "left")
-    stats = F.broadcast(_stats_row(spark, state))
-    withstats = joined.crossJoin(stats).withColumn("embedding_filled", filled_vector(F.col("_vec"), F.col("_emb_med")))
-    raw = F.concat(F.array(F.col("weight_filled").cast("double"), F.col("pack_size").cast("double")),
-                   F.transform("indicators", lambda i: i.cast("double")), F.col("embedding_filled"))
-    return withstats.withColumn("raw_features", raw)
-
-
-def scale(df: DataFrame, raw: str = "raw_features", out: str = "features") -> DataFrame:
-    """(x - median) / (Q3 - Q1) per position; a zero range divides by 1."""
-    scaled = F.zip_with(
-        F.zip_with(F.col(raw), F.col("_sc_med"), lambda x, m: F.struct(x.alias("x"), m.alias("m"))),
-        F.col("_sc_rng"),
-        lambda xm, r: (xm["x"] - xm["m"]) / F.when(r == 0, F.lit(1.0)).otherwise(r))
-    return df.withColumn(out, scaled)
-
-
-def fit(rows: DataFrame, vectors: DataFrame, stop_words: list[str], embedding_dim: int,
-        vocab_path: str, vocab_size: int = V.DEFAULT_VOCAB_SIZE, max_len: int = V.DEFAULT_MAX_LEN,
-        with_vocab: bool = True, tokenizer: str = "model") -> FeatureState:
-    """Fit every feature step on ``rows`` (sample_id, catalog_content)."""
-    a = attributes(rows.select("sample_id", "catalog_content"))
-    w_med = median_of(a.where(F.col("weight").isNotNull()), "weight")
-    cats = unit_categories(a)
-    emb_med = embedding_medians(rows, vectors, embedding_dim)
-    state = FeatureState(stop_words=stop_words, weight_median=w_med, unit_categories=cats,
-                         embedding_dim=embedding_dim, embedding_medians=emb_med,
-                         vocab_size=vocab_size, max_len=max_len, vocab_path=vocab_path, tokenizer=tokenizer)
-    raw = raw_features(rows.select("sample_id", "catalog_content"), vectors, state)
-    dim = 2 + len(state.indicator_categories) + embedding_dim
-    q1, med, q3 = position_quantiles(raw, "raw_features", [0.25, 0.5, 0.75], dim) if dim else ([], [], [])
-    state.scale_medians = [0.0 if m is None else float(m) for m in med]
-    state.scale_ranges = [0.0 if (a_ is None or b_ is None) else float(b_ - a_) for a_, b_ in zip(q1, q3)]
-    if with_vocab:
-        toks = rows.select("sample_id", tokens_of(F.col("catalog_content"), tokenizer, stop_words).alias("tokens"))
-        V.build_vocabulary(toks, vocab_size).write.mode("overwrite").parquet(vocab_path)
-    return state
-
-
-def transform(df: DataFrame, vectors: DataFrame, state: FeatureState, with_tokens: bool = True,
-              price: str | None = None) -> DataFrame:
-    """Model inputs for any rows (sample_id, catalog_content[, price]):
-    ``features`` (scaled), ``encoded`` (ids) and ``label`` when a price
-    column is given.  No row is dropped."""
-    keep = ["sample_id", "catalog_content"] + ([price] if price else [])
-    raw = raw_features(df.select(*keep), vectors, state)
-    out = scale(raw)
-    cols = ["sample_id", "weight", "weight_filled", "pack_size", "unit", "indicators",
-            "embedding_filled", "features"]
-    if price:
-        cols.append(log_target(F.col(price)).alias("label"))
-    if with_tokens:
-        cols.append(tokens_of(F.col("catalog_content"), state).alias("tokens"))
-    result = out.select(*cols)
-    if with_tokens:
-        vocab = df.sparkSession.read.parquet(state.vocab_path)
-        enc = V.encode_tokens(result.select("sample_id", "tokens"), vocab, ["sample_id"], max_len=state.max_len)
-        result = result.join(enc, "sample_id", "left")
-    return result
+class _TableReader(MLReader):
+    def load(self, path: str) -> ProductFeaturesModel:
+        spark: SparkSession = self.sparkSession
+        metadata = DefaultParamsReader.loadMetadata(path, spark)
+        stage = ProductFeaturesModel(spark.read.parquet(path + "/table"))
+        stage._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(stage, metadata)
+        return stage

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,12 +243,20 @@ def price_by_length_bin(binned: DataFrame, price: str = "price") -> DataFrame:
         F.when(n >= 2, F.col("std_price")).alias("std_price")).orderBy("bin_index")
 
 
+def price_band(price: Column) -> tuple[Column, Column]:
+    """Number and label of a price's right-closed band; prices of 0 or less
+    are in band 5, 'none', and a missing price in no band."""
+    edges = range(len(PRICE_BAND_LABELS))
+    above = F.lit(0)
+    for i in edges:
+        above = above + (price > PRICE_BAND_EDGES[i]).cast("int")
+    number = F.when(above == 0, len(PRICE_BAND_LABELS)).otherwise(above - 1)
+    return number, F.get(F.array(*map(F.lit, [*PRICE_BAND_LABELS, "none"])), number)
+
+
 def price_band_counts(df: DataFrame, price: str = "price") -> DataFrame:
     """Counts per right-closed price band, in band order, zeros kept."""
-    p = F.col(price)
-    band = F.when(p > PRICE_BAND_EDGES[4], 4)
-    for i in (3, 2, 1, 0):
-        band = band.when(p > PRICE_BAND_EDGES[i], i)
+    band = F.when(F.col(price) > 0, price_band(F.col(price))[0])
     counts = df.select(band.cast("int").alias("band_index")).where(F.col("band_index").isNotNull()) \
         .groupBy("band_index").agg(F.count(F.lit(1)).alias("n"))
     labels = _labels_df(df, PRICE_BAND_LABELS, "band_index", "band")

@@ -9,6 +9,8 @@ bounded by its ``size`` parameter, which is what makes broadcasting it safe.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,24 +61,20 @@ def encode_tokens(df: DataFrame, vocab: DataFrame, keys: list[str], tokens: str
     """Map each token to its id (unknown -> 1), keep the first ``max_len``
     and right-pad with 0 to exactly ``max_len``.
 
-    The vocabulary is broadcast (its size is bounded by construction); the
-    lookup is a broadcast hash join on the exploded first ``max_len``
-    tokens, re-assembled in position order.
+    Words are looked up inside each row's array, in Arrow batches, so no token
+    is exploded or shuffled.  Tasks hold the vocabulary, whose size is bounded
+    by construction.
     """
-    head = df.select(*keys, F.slice(F.coalesce(F.col(tokens), F.array().cast("array<string>")), 1, max_len).alias("_t"))
-    exploded = head.select(*keys, F.posexplode_outer("_t").alias("_pos", "_tok"))
-    lookup = F.broadcast(vocab.select(F.col("token").alias("_tok"), F.col("id").alias("_id")))
-    joined = exploded.join(lookup, "_tok", "left")
-    item = F.when(F.col("_pos").isNotNull(),
-                  F.struct(F.col("_pos").alias("p"), F.coalesce(F.col("_id"), F.lit(UNK_ID)).alias("i")))
-    grouped = joined.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    ids = F.transform(F.col("_items"), lambda s: s["i"].cast("int"))
-    padded = F.concat(ids, F.array_repeat(F.lit(PAD_ID).cast("int"), F.lit(max_len) - F.size(ids)))
-    return grouped.select(*keys, padded.alias(out))
+    entries = vocab.select("token", "id").collect()
+    words, ids = [r.token for r in entries], [r.id for r in entries]
 
+    @F.arrow_udf("array<int>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        found = pc.index_in(lists.flatten(), value_set=pa.array(words, pa.string()))
+        known = pc.fill_null(pc.take(pa.array(ids, pa.int32()), found), UNK_ID)
+        ends = pc.cumulative_sum(pc.list_value_length(lists)).cast(pa.int32())
+        return pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), ends]), known)
 
-def vocab_map_size_check(vocab: DataFrame, size: int) -> None:
-    """Raise when a vocabulary holds more than size + 2 entries."""
-    n = vocab.count()
-    if n > size + 2:
-        raise ValueError(f"vocabulary has {n} entries, more than {size + 2}")
+    head = F.slice(F.coalesce(F.col(tokens), F.array().cast("array<string>")), 1, max_len)
+    found = df.select(*keys, look_up(head).alias("_ids"))
+    return found.select(*keys, F.concat("_ids", F.array_repeat(F.lit(PAD_ID), F.lit(max_len) - F.size("_ids"))).alias(out))

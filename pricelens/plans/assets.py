@@ -46,10 +46,10 @@ def products_missing_images(spark: SparkSession, folder: str, root: str = ROOT)
 def image_manifest(spark: SparkSession, folder: str, root: str = ROOT, out: str | None = None) -> DataFrame:
     """Products mapped to the downloaded file named after their link; one
     headered manifest CSV per split is written below ``out``."""
-    manifest = A.image_manifest(products(spark, folder, ["image_link"]), _files(spark, folder), root)
+    manifest = materialize(A.image_manifest(products(spark, folder, ["image_link"]), _files(spark, folder), root), "manifest_rows")
     out = out or fresh_path(spark, "manifest")
     manifest.write.mode("overwrite").option("header", True).partitionBy("split").csv(out)
-    return materialize(manifest, "manifest_rows")
+    return manifest
 
 
 def image_folder_stats(spark: SparkSession, folder: str, root: str = ROOT) -> DataFrame:

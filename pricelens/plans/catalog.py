@@ -22,6 +22,7 @@ from pricelens.operators import cleaning as C
 from pricelens.operators import sampling as S
 from pricelens.operators import vocab as V
 from pricelens.session import fresh_path, materialize
+from pricelens.sources.catalog_csv import read_catalog_csv
 from pricelens.sources.tables import TEST_SCHEMA, TRAIN_SCHEMA, products, stop_list, table_path, train_rows
 
 SEED = 42
@@ -268,6 +269,24 @@ def ingest_catalog(spark: SparkSession, folder: str, out: str | None = None) ->
     return back.select("sample_id", "split", "catalog_content", "image_link", "price")
 
 
+def import_catalog_csv(spark: SparkSession, train_csv: str, test_csv: str, out: str | None = None) -> DataFrame:
+    """Both catalogs from the CSV files they are delivered in, as one typed
+    table written partitioned by split.  Exact repeats count once.  Malformed
+    records are set aside in ``<out>_malformed``, and training rows whose
+    price does not parse in ``<out>_quarantine``."""
+    out = out or fresh_path(spark, "catalog")
+    columns = ["sample_id", "catalog_content", "image_link", "price"]
+    parts = []
+    for split, path in (("train", train_csv), ("test", test_csv)):
+        rows, malformed = read_catalog_csv(spark, path)
+        malformed.withColumn("split", F.lit(split)).write.mode("append").partitionBy("split").parquet(out + "_malformed")
+        parts.append(rows.select(*columns).distinct().withColumn("split", F.lit(split)))
+    every = parts[0].unionByName(parts[1].withColumn("price", F.lit(None).cast("string")))
+    C.unparsed_prices(every).select("sample_id", F.col("price").alias("raw_price")).write.parquet(out + "_quarantine")
+    every.withColumn("price", parse_price("price")).write.partitionBy("split").parquet(out)
+    return spark.read.parquet(out).select("split", *columns)
+
+
 # Reference SQL (DuckDB, over views named like the tables) for queries whose
 # result can be stated exactly; tests compare each query with its SQL.
 

@@ -211,14 +211,17 @@ def informative_attribute_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_histograms(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
-    """Equal-width bins of the stated weights and pack sizes."""
+    """Equal-width bins of the stated weights and pack sizes; an attribute
+    that no product states has none."""
     values = informative_attribute_values(spark, folder)
-    return P.histogram(values, {a: F.when(F.col("attribute") == a, F.col("value")) for a in ("weight", "pack_size")}, bins)
+    found = P.histogram(values, {a: F.when(F.col("attribute") == a, F.col("value")) for a in ("weight", "pack_size")}, bins)
+    return found.withColumnRenamed("measure", "attribute")
 
 
-def attribute_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, mean, std, min, quartiles and max of the presence flags."""
-    return P.describe_numeric(_flags(spark, folder), {c: F.col(c) for c in ("has_weight", "has_pack", "has_unit")})
+def describe_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of what texts state; the mean
+    of a presence flag is the share of products that state the attribute."""
+    return P.describe_numeric(_flags(spark, folder), {c: F.col(c) for c in ("has_weight", "weight_value", "has_pack", "pack_size", "has_unit")})
 
 
 def top_units(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -260,7 +263,7 @@ def profile_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "box_stats": price_box_stats_by_length(spark, folder, measures=m),
         "text": text_length_stats(spark, folder, measures=m),
         "attributes": attribute_presence(spark, folder),
-        "attribute_flags": attribute_flag_summary(spark, folder),
+        "attribute_flags": describe_attributes(spark, folder),
         "attribute_histograms": attribute_histograms(spark, folder),
         "top_units": top_units(spark, folder),
         "top_words": top_words(spark, folder),

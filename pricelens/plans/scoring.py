@@ -7,11 +7,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import features as FE
 from pricelens.operators import predictors as PR
-from pricelens.plans.features import fitted_features
-from pricelens.session import fresh_path, ship_package
-from pricelens.sources.tables import products, test_rows
+from pricelens.operators.vocab import DEFAULT_MAX_LEN, DEFAULT_VOCAB_SIZE
+from pricelens.plans.features import model_inputs
+from pricelens.session import fresh_path, materialize, ship_package
+from pricelens.sources.tables import test_rows
 from pricelens.sources.writers import write_predictions_csv
 
 SEED = 42
@@ -55,15 +55,13 @@ def score_with_network(spark: SparkSession, folder: str, network: PR.LinearTwoBr
     sequences and scaled features.  Without a network, a linear two-branch
     network is fitted on the model's training rows first."""
     ship_package(spark)
-    state, vectors, rows, _ = fitted_features(spark, folder, with_vocab=True)
+    inputs = materialize(model_inputs(spark, folder), "model_inputs")
     if network is None:
-        train = FE.transform(rows.select("sample_id", "catalog_content", "price"), vectors, state,
-                             with_tokens=True, price="price").select("encoded", "features", "label")
-        network = fit_two_branch_network(train, state.vocab_size + 2)
-    test = products(spark, folder, ["catalog_content"]).where(F.col("split") == "test")
-    feats = FE.transform(test.select("sample_id", "catalog_content"), vectors, state, with_tokens=True)
-    n_features = len(state.scale_medians)
+        network = fit_two_branch_network(inputs.where("split = 'train'"), DEFAULT_VOCAB_SIZE + 2)
+    feats = inputs.where("split = 'test'")
+    first = feats.select(F.size("features").alias("n")).first()
+    n_features = first.n if first else 0
     net = network
     scored = PR.score_sequences(feats.select("sample_id", "encoded", "features"), lambda: net,
-                                seq_len=state.max_len, n_features=n_features)
+                                seq_len=DEFAULT_MAX_LEN, n_features=n_features)
     return scored.select("sample_id", "p_log", "price")

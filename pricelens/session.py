@@ -48,6 +48,12 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     return work_path(spark, kind, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark knows."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def local_fs_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     if path.startswith("file://"):

@@ -23,11 +23,12 @@ def test_attribute_distributions(spark, catalog):
     bins = profiling.attribute_histograms(spark, catalog).collect()
     assert len(bins) == 40
     # Weights span 1 to 21 in steps of 1; the only pack size lies in the middle of a range of 1.
-    assert {(r.measure, r.bin): r.n for r in bins if r.n} == {
+    assert {(r.attribute, r.bin): r.n for r in bins if r.n} == {
         ("weight", 0): 1, ("weight", 1): 1, ("weight", 19): 1, ("pack_size", 10): 1}
-    flags = {r.measure: r for r in profiling.attribute_flag_summary(spark, catalog).collect()}
+    flags = {r.measure: r for r in profiling.describe_attributes(spark, catalog).collect()}
     assert all(r["count"] == 4 for r in flags.values())
-    assert {m: r.mean for m, r in flags.items()} == {"has_weight": 0.75, "has_pack": 0.25, "has_unit": 0.75}
+    assert {m: r.mean for m, r in flags.items()} == {
+        "has_weight": 0.75, "weight_value": 6.0, "has_pack": 0.25, "pack_size": 1.5, "has_unit": 0.75}
 
 
 def test_units_and_weights_need_no_vectors(spark, catalog):
