@@ -51,8 +51,12 @@ def _without(docs: DataFrame, lost: DataFrame) -> DataFrame:
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and texts with no main language."""
-    found = predict_languages(docs.select(_key(docs).alias("_key"), "text"), fit_languages(docs), "_key")
+    """Drop texts without a letter and texts with no main language.  Where no
+    document states its language, there is nothing to learn from: all stay."""
+    field = fit_languages(docs)
+    if not field.languages:
+        return docs
+    found = predict_languages(docs.select(_key(docs).alias("_key"), "text"), field, "_key")
     lost = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SHARE))
     return _without(docs, lost.select("_key"))
 
