@@ -1,6 +1,7 @@
 """The corpus pipeline on made-up documents and on whole tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -36,6 +37,11 @@ def test_each_stage_decides(spark, folder):
     assert pipeline.encode_documents(spark, docs, folder).where("restored AND n_tokens > 10").count() == 4
 
 
+def test_documents_without_language_labels_stay(spark, folder):
+    docs = table(spark, [(1, PROSE.format("red")), (2, "12 34"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert pipeline.keep_clear_languages(spark, docs, folder).count() == 3
+
+
 def test_copies_that_share_four_fifths_go(spark, folder):
     words = [f"w{i}" for i in range(104)]
     # 100 and 101 word sequences, 90 of them in both: 0.81 of the union.
