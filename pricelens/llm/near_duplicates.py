@@ -66,23 +66,31 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, s in enumerate(_sets(batch.column("_text"))):
                 sizes[i] = len(s)
                 if len(s):
-                    first[i] = mix(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)
+                    first[i] = _digest(s)
                     second[i] = mix(s ^ salts[0]).sum(dtype=np.uint64).view(np.int64)
                     rows = signature(mix(s), table).reshape(BANDS, ROWS).astype(np.uint64)
                     bands[i] = mix((mix(rows + np.uint64(1)) * factors).sum(axis=1, dtype=np.uint64) ^ salts).view(np.int64)
             keys = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]), pa.int32()), pa.array(bands[sizes > 0].ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_id"), pa.array(sizes), pa.array(first), pa.array(second), keys],
-                names=["_id", "n_shingles", "_d1", "_d2", "_bands"])
+                [batch.column("_id"), batch.column("text_hash"), pa.array(sizes), pa.array(first), pa.array(second), keys],
+                names=["_id", "text_hash", "n_shingles", "_d1", "_d2", "_bands"])
+
+
+def _digest(s: np.ndarray) -> np.int64:
+    return mix(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its sorted set of 5-gram hashes."""
+    """Replace each text by its sorted set of 5-gram hashes.  Another text
+    under the same id has another digest and is left out."""
     for whole in batches:
         for batch in slices(whole, "_text"):
-            sets = pa.array([s.tobytes() for s in _sets(batch.column("_text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_tasks"), sets], names=["_id", "_tasks", "_set"])
+            sets = list(_sets(batch.column("_text")))
+            own = pa.array([len(s) > 0 and _digest(s) == d for s, d in zip(sets, batch.column("_d1").to_pylist(), strict=True)], pa.bool_())
+            packed = pa.RecordBatch.from_arrays([batch.column("_node"), batch.column("_tasks"), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                                names=["_id", "_tasks", "_set"])
+            yield packed.filter(own)
 
 
 def linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -173,34 +181,44 @@ def gatherings(classes: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``n_shingles``, ``component_id`` (smallest
-    id reachable over links, its own included) and ``kept`` (it is that id).
+    id reachable over links, its own included), ``kept`` (it is that id),
+    ``group`` (a number that the rows of one component share) and
+    ``text_hash`` (Spark's xxhash64 of the text).
 
     Words are separated by ASCII white space, ASCII case ignored; a text with
     fewer than five words is one sequence.  Two documents are linked if they
     share at least ``percent`` of the union of their sets.  Missing, empty and
-    blank texts have no set and are linked with nothing.  Ids are integers; a
-    row without an id is kept, belongs to no component and links nothing.
-    Rows repeating an id are all reported, with the same verdict; other
-    columns are not carried.
+    blank texts have no set, no group and are linked with nothing.  Ids are
+    integers; a row without an id is kept, belongs to no component and links
+    nothing.  Rows repeating an id are all reported, each judged by its own
+    text; other columns are not carried.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).cast("string").alias("_text"))
-    signed = settled(texts.mapInArrow(_sign, "_id bigint, n_shingles bigint, _d1 bigint, _d2 bigint, _bands array<bigint>"))
+    signed = settled(texts.withColumn("text_hash", F.xxhash64("_text"))
+                     .mapInArrow(_sign, "_id bigint, text_hash bigint, n_shingles bigint, _d1 bigint, _d2 bigint, _bands array<bigint>")
+                     .withColumn("_node", F.monotonically_increasing_id()))
     full = signed.where("n_shingles > 0 AND _id IS NOT NULL")
     digest = ["_d1", "_d2", "n_shingles"]
-    heads = full.groupBy(*digest).agg(F.min("_id").alias("_id"))
-    classes = full.join(heads, [*digest, "_id"], "left_semi").dropDuplicates(["_id"])
-    work = gatherings(classes)
-    packed = texts.join(work, "_id").mapInArrow(_pack, "_id bigint, _tasks array<bigint>, _set binary")
+    # One row stands for all rows with its set; its number, now settled, is the class's node.
+    heads = full.groupBy(*digest).agg(F.min(F.struct("_id", "_node")).alias("h")).select(*digest, F.col("h._id").alias("_head"), F.col("h._node").alias("_node"))
+    classes = full.join(heads, [*digest, "_node"], "left_semi")
+    work = gatherings(classes.select(F.col("_node").alias("_id"), "n_shingles", "_bands")).withColumnRenamed("_id", "_node")
+    packed = (texts.join(classes.select("_node", "_id", "_d1").join(work, "_node"), "_id")
+              .mapInArrow(_pack, "_id bigint, _tasks array<bigint>, _set binary"))
     tasks = packed.select(F.explode("_tasks").alias("_task"), "_id", "_set")
     links = (tasks.repartition("_task").sortWithinPartitions("_task", "_id")
              .mapInArrow(_verify(percent), "a bigint, b bigint"))
-    found = components(links)
-    joined = (signed.join(heads.withColumnRenamed("_id", "_head"), digest, "left")
-              .join(found.select(F.col("node").alias("_head"), "component"), "_head", "left"))
-    component = F.when(F.col("n_shingles") == 0, F.col("_id")).otherwise(F.coalesce("component", "_head", "_id"))
-    return (joined.select(F.col("_id").alias(id_col), "n_shingles", F.when(F.col("_id").isNotNull(), component).alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
+    found = components(links).withColumnRenamed("node", "_node")
+    linked = settled(found.join(heads, "_node").select("_node", "component", "_head"))
+    least = linked.groupBy("component").agg(F.min("_head").alias("least"))
+    verdicts = heads.join(linked.drop("_head").join(least, "component"), "_node", "left").select(
+        *digest, F.coalesce("component", "_node").alias("group"), F.coalesce("least", "_head").alias("least"))
+    joined = signed.drop("_node", "_bands").join(verdicts, digest, "left")
+    known = F.col("_id").isNotNull()
+    return joined.select(F.col("_id").alias(id_col), "n_shingles", F.when(known, F.coalesce("least", "_id")).alias("component_id"),
+                         F.coalesce(F.col("_id") == F.coalesce("least", "_id"), F.lit(True)).alias("kept"),
+                         F.when(known, F.col("group")).alias("group"), "text_hash")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

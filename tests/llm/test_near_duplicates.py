@@ -16,22 +16,27 @@ def shingle_set(text):
 
 
 def expected(docs):
-    sets = {i: shingle_set(t) for i, t in docs if i is not None}
-    label = {i: i for i in sets}
-    ids, where = sorted(sets), {}
-    for i in ids:
-        for s in sets[i]:
-            where.setdefault(s, []).append(i)
+    """Every row is judged by its own text, also where rows share an id."""
+    sets = [shingle_set(t) for _, t in docs]
+    label, where = [*range(len(docs))], {}
+    for k, (i, _) in enumerate(docs):
+        for s in sets[k] if i is not None else ():
+            where.setdefault(s, []).append(k)
     pairs = {(a, b) for v in where.values() for a in v for b in v if a < b}
     near = [(a, b) for a, b in pairs if 100 * (n := len(sets[a] & sets[b])) >= 85 * (len(sets[a]) + len(sets[b]) - n)]
     while changed := [(a, b) for a, b in near if label[a] != label[b]]:
         for a, b in changed:
             label[a] = label[b] = min(label[a], label[b])
-    return sorted(((i, len(shingle_set(t)), label.get(i), i is None or label[i] == i) for i, t in docs), key=str)
+    least = {}
+    for k, (i, _) in enumerate(docs):
+        if i is not None:
+            least[label[k]] = min(i, least.get(label[k], i))
+    return sorted(((i, len(sets[k]), least.get(label[k]) if i is not None else None, i is None or least[label[k]] == i)
+                   for k, (i, _) in enumerate(docs)), key=str)
 
 
 def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=str)
+    return sorted((tuple(r) for r in df.select("doc_id", "n_shingles", "component_id", "kept").collect()), key=str)
 
 
 def variants(seed=3):
@@ -55,6 +60,14 @@ def test_odd_texts(spark):
     assert rows(near_duplicates(df)) == expected(docs)
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    docs = [(5, one), (7, one + " more"), (7, two), (9, two + " more"), (7, two), (7, "")]
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert rows(got) == expected(docs)
+    assert got.where("group IS NOT NULL").select("group").distinct().count() == 2
+
+
 def test_blocks_find_the_same_groups(spark, monkeypatch):
     from pricelens.llm import near_duplicates as module
     monkeypatch.setattr(module, "BLOCK_DOCS", 7)
