@@ -63,15 +63,22 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of documents that
-    share four fifths of their word sequences; of rows repeating an id, one
-    stays.  Rows without an id stay."""
-    found = settled(near_duplicates(docs, percent=NEAR_PERCENT).select("doc_id", "kept"))
-    kept = docs.join(_small(found.where("NOT kept").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
-    repeated = settled(found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    share four fifths of their word sequences.  Different texts under one id
+    are different documents; of rows repeating both, one stays.  Rows without
+    an id stay."""
+    found = settled(near_duplicates(docs, percent=NEAR_PERCENT).where("doc_id IS NOT NULL").select("doc_id", "text_hash", "group", "kept"))
+    row = ["doc_id", "text_hash"]
+    # Near copies may share the smallest id of their group: one text of them stays.
+    shared = settled(found.where("kept").groupBy("group", "doc_id").agg(F.min("text_hash").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    same = found["group"].eqNullSafe(shared["group"]) & (found["doc_id"] == shared["doc_id"]) & (found["text_hash"] != shared["first"])
+    lost = found.where("NOT kept").select(row).unionByName(found.where("kept").join(shared, same, "left_semi").select(row))
+    at = lambda docs, rows, text_hash: (docs["doc_id"] == rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows[text_hash])
+    lost, repeated = _small(lost.distinct()), _small(shared.select("doc_id", "first").distinct())
+    kept = docs.join(lost, at(docs, lost, "text_hash"), "left_anti")
     if repeated.isEmpty():
         return kept
-    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])))
+    return (kept.join(repeated, at(kept, repeated, "first"), "left_anti")
+            .unionByName(kept.join(repeated, at(kept, repeated, "first"), "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def keep_unseen_by_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
