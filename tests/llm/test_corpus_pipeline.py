@@ -49,6 +49,15 @@ def test_copies_that_share_four_fifths_go(spark, folder):
     assert [r.doc_id for r in pipeline.keep_one_of_each_group(spark, docs, folder).collect()] == [1]
 
 
+def test_different_texts_under_one_id_stay(spark, folder):
+    red, blue = (" ".join(f"{c}{i}" for i in range(60)) for c in ("red", "blue"))
+    docs = table(spark, [(2, red), (2, blue), (2, blue), (2, blue + " more"), (3, red), (4, None), (4, "other words")])
+    got = pipeline.keep_one_of_each_group(spark, docs, folder)
+    assert got.columns == docs.columns
+    left = sorted((r.doc_id, (r.text or "-")[:4]) for r in got.collect())
+    assert left == [(2, "blue"), (2, "red0"), (4, "-"), (4, "othe")]
+
+
 def test_empty_table(spark, folder):
     docs = table(spark, [(1, "x")]).limit(0)
     for _, stage in pipeline.STAGES:
