@@ -26,23 +26,39 @@ from pricelens.sources.tables import read_table
 
 MIN_DICE = 0.8
 # Short notices by which texts commonly state their licence, by SPDX identifier.
+# A passage must hold the word pairs between guillemets: they tell related
+# licences and their versions apart.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
-    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-1.1": ["Licensed under the «Apache License, Version 1.1»."],
+    "Apache-2.0": ["Licensed under the «Apache License, Version 2.0»."],
+    "BSD-3-Clause": ["Licensed under the «BSD 3»-Clause License."],
+    "BSD-2-Clause": ["Licensed under the «BSD 2»-Clause License."],
+    "BSL-1.0": ["Distributed under the «Boost Software» License, Version 1.0."],
+    "CC-BY-3.0": ["This work is licensed under a Creative Commons «Attribution 3.0» Unported License."],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons «Attribution 4.0» International License.", "Licensed under «CC BY 4.0»."],
+    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons «Attribution-NonCommercial 4.0» International License.",
+                     "Licensed under «CC BY-NC 4.0»."],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons «Attribution-ShareAlike 4.0» International License.",
+                     "Licensed under «CC BY-SA 4.0»."],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "EPL-2.0": ["This program is made available under the terms of the «Eclipse Public License 2.0»."],
+    "ISC": ["Released under the «ISC License»."],
+    "MIT": ["Released under the «MIT License»."],
+    "MPL-1.1": ["The contents of this file are subject to the «Mozilla Public» License, Version «1.1»."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the «Mozilla Public» License, v. «2.0»."],
 }
-# Each licence's notice and, where the package has it, its full text.
+GNU_NOTICES = [
+    "This work is licensed under the «GNU {kind}» Public License, «version {version}».",
+    "This work is licensed under the «GNU {kind}» Public «License v{version}».",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the «GNU {kind}» Public License as published "
+    "by the Free Software Foundation, either «version {version}» of the License, or (at your option) any later version.",
+]
+GNU_LICENSES = {"AGPL-3.0": ("Affero General", "3"), "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"),
+                "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3")}
+NOTICES |= {name: [n.format(kind=kind, version=version) for n in GNU_NOTICES] for name, (kind, version) in GNU_LICENSES.items()}
+# Each licence's notices and, where the package has it, its full text.
 TEXTS = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("licenses").iterdir() if f.name.endswith(".txt")}
-TEMPLATES = {name: [notice, *filter(None, [TEXTS.get(name)])] for name, notice in NOTICES.items()}
+TEMPLATES = {name: [*notices, *filter(None, [TEXTS.get(name)])] for name, notices in NOTICES.items()}
 
 
 def word_pairs(text: Column) -> Column:
@@ -63,12 +79,12 @@ def _marks(pairs: list[str], min_dice: float) -> tuple[list[str], int]:
     return marks, len(marks) - spare
 
 
-def _template(name: str, pairs: list[str], min_dice: float) -> Column:
-    fixed = lambda items: F.split(F.lit("\n".join(map(str, items))), "\n")
+def _template(name: str, pairs: list[str], needed: list[str], min_dice: float) -> Column:
+    fixed = lambda items: F.split(F.lit("\n".join(map(str, items))), "\n") if items else F.array().cast("array<string>")
     marks, least = _marks(pairs, min_dice)
     places = {p: i for i, p in reversed([*enumerate(pairs)])}
     return F.struct(F.lit(name).alias("name"), fixed(places).alias("pairs"), F.lit(len(places)).alias("size"), F.lit(len(pairs)).alias("length"),
-                    fixed(marks).alias("marks"), fixed(places[m] for m in marks).cast("array<int>").alias("places"), F.lit(least).alias("least"))
+                    fixed(needed).alias("needed"), fixed(marks).alias("marks"), fixed([places[m] for m in marks]).cast("array<int>").alias("places"), F.lit(least).alias("least"))
 
 
 def _runs(pairs: Column, template: Column) -> Column:
@@ -86,16 +102,18 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     with the best coefficient of each.
 
     Of several templates that a passage matches, the closest counts, all of
-    them in a tie.  Missing, empty and blank texts have no licences.  Repeated
+    them in a tie.  Words that a template has between guillemets must stand in
+    the passage as they do there.  Missing, empty and blank texts have no licences.  Repeated
     rows are all reported; other columns are not carried.
     """
     spark = docs.sparkSession
     given = [(name, text) for name in sorted(templates) for text in templates[name]]
-    known = spark.range(1).select(*(word_pairs(F.lit(text)).alias(f"t{i}") for i, (_, text) in enumerate(given))).first()
-    known = [(name, pairs) for (name, _), pairs in zip(given, known, strict=True) if pairs]
-    bound = F.array(*(_template(name, pairs, min_dice) for name, pairs in known)) if known else None
-    marks = F.split(F.lit("\n".join(sorted({m for _, pairs in known for m in _marks(pairs, min_dice)[0]}))), "\n")
-    single = F.lit(any(len(pairs) == 1 for _, pairs in known))
+    named = lambda text: F.flatten(F.transform(F.regexp_extract_all(F.lit(text), F.lit("«([^»]*)»")), word_pairs))
+    known = spark.range(1).select(*(F.struct(word_pairs(F.lit(text)), named(text)).alias(f"t{i}") for i, (_, text) in enumerate(given))).first()
+    known = [(name, *found) for (name, _), found in zip(given, known, strict=True) if found[0]]
+    bound = F.array(*(_template(name, pairs, needed, min_dice) for name, pairs, needed in known)) if known else None
+    marks = F.split(F.lit("\n".join(sorted({m for _, pairs, _ in known for m in _marks(pairs, min_dice)[0]}))), "\n")
+    single = F.lit(any(len(pairs) == 1 for _, pairs, _ in known))
     kind = "array<struct<dice: double, name: string>>"
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     passages = F.transform(F.array_union(F.split(text, "\n"), F.split(text, r"\n[\x20\t\r]*\n")), lambda p: F.array_distinct(word_pairs(p)))
@@ -103,7 +121,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     noticed = lambda held: F.filter(bound, lambda t: (t["size"] == 1) | (
         (F.size(held) >= t["least"]) & (F.size(F.array_intersect(held, t["marks"])) >= t["least"])))
     # 2 * min / (size + size) must reach the coefficient.
-    close = lambda g, t: 2 * F.least(F.size(g), t["size"]) >= min_dice * (F.size(g) + t["size"])
+    close = lambda g, t: (2 * F.least(F.size(g), t["size"]) >= min_dice * (F.size(g) + t["size"])) & (F.size(F.array_except(t["needed"], g)) == 0)
     scored = lambda g, some: F.transform(F.filter(some, lambda t: close(g, t)), lambda t: F.struct(
         (2 * F.size(F.array_intersect(g, t["pairs"])) / (F.size(g) + t["size"])).alias("dice"), t["name"].alias("name")))
     best = lambda s: F.filter(s, lambda x: (x["dice"] >= min_dice) & (x["dice"] == F.array_max(s)["dice"]))

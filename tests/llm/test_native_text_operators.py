@@ -114,16 +114,25 @@ def test_quality(spark, sf001, odd):
     assert judged_documents(df.limit(0)).collect() == []
 
 
-def pairs(text):
-    w = re.findall(r"[^\W_]+", text.lower())
+def words(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def pairs(w):
     return set(zip(w, w[1:], strict=False)) if len(w) > 1 else set(w)
 
 
 def licenses(text):
-    found = set()
-    for p in {*(text or "").split("\n"), *re.split(r"\n[ \t\r]*\n", text or "")}:
-        score = {n: 2 * len(pairs(p) & pairs(t)) / (len(pairs(p)) + len(pairs(t))) for n, t in NOTICES.items()}
-        found |= {n for n, s in score.items() if s >= 0.8 and s == max(score.values())}
+    """Every line, paragraph and run of as many words as a notice has, against every notice."""
+    found, every = set(), words(text or "")
+    notices = [(name, words(n), set().union(*(pairs(words(x)) for x in re.findall("«(.*?)»", n)))) for name, ns in NOTICES.items() for n in ns]
+    passages = [words(p) for p in {*(text or "").split("\n"), *re.split(r"\n[ \t\r]*\n", text or "")}]
+    for length in {len(w) for _, w, _ in notices}:
+        passages += [every[max(0, i):i + length] for i in range(1 - length, len(every))]
+    for p in {tuple(p) for p in passages if p}:
+        held = pairs(p)
+        score = [(2 * len(held & pairs(w)) / (len(held) + len(pairs(w))), name) for name, w, needed in notices if needed <= held]
+        found |= {n for s, n in score if s >= 0.8 and s == max(score)[0]}
     return sorted(found)
 
 
@@ -132,7 +141,7 @@ def test_licenses(spark, sf001, odd):
         got = [(r.doc_id, r.licenses) for r in document_licenses(spark, folder).collect()]
         assert sorted(got, key=str) == sorted([(i, licenses(t)) for i, t, _ in documents(spark, folder)], key=str)
         assert any(x for _, x in got)
-    texts = [None, "", " \n\n ", "text\nRELEASED under the `MIT` license!\nLicensed under CC BY-NC 4.0.", "word", "x y " * 30_000 + "\n" + NOTICES["MIT"],
+    texts = [None, "", " \n\n ", "text\nRELEASED under the `MIT` license!\nLicensed under CC BY-NC 4.0.", "word", "x y " * 30_000 + "\n" + NOTICES["MIT"][0],
              "This work is licensed under\nthe GNU General Public License,\nversion 3.\n \nEnd."]
     df = spark.createDataFrame([*enumerate(texts), (3, texts[3]), (None, texts[3])], "doc_id long, text string").selectExpr("*", "1 AS licenses")
     assert rows(find_licenses(df).select("doc_id", "licenses")) == sorted(
@@ -141,6 +150,18 @@ def test_licenses(spark, sf001, odd):
     assert find_licenses(df, {}).first().licenses == [] and find_licenses(df.limit(0)).collect() == []
 
 
+def test_related_licenses_are_told_apart(spark):
+    kinds = {"AGPL-3.0": ("Affero ", "3"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "": ("", "1")}
+    forms = ["licensed under the GNU {}General Public License, version {}", "This work is licensed under the GNU {}General Public License v{}",
+             "// This file is free software; you can redistribute it and/or modify\n// it under the terms of the GNU {}General Public License as\n"
+             "// published by the Free Software Foundation; either version {} of\n// the License, or (at your option) any later version."]
+    docs = [(name, form.format(*kind)) for name, kind in kinds.items() for form in forms]
+    docs += [("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"), ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0")]
+    got = find_licenses(spark.createDataFrame(docs, "name string, text string"), id_col="name").select("name", "licenses")
+    assert rows(got) == sorted([(n, [n] if n else []) for n, _ in docs], key=str)
+    assert all(licenses(t) == ([n] if n else []) for n, t in docs)
+
+
 def test_licenses_within_lines_and_over_paragraphs(spark):
     prose = "the old house was there for all of us to see that day " * 20
     texts = {"MIT": "This project is released under the MIT License.", "GPL-3.0": f"{prose}this work is licensed under the GNU\nGeneral Public License, version 3, {prose}"}
