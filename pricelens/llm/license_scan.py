@@ -112,14 +112,14 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     known = spark.range(1).select(*(F.struct(word_pairs(F.lit(text)), named(text)).alias(f"t{i}") for i, (_, text) in enumerate(given))).first()
     known = [(name, *found) for (name, _), found in zip(given, known, strict=True) if found[0]]
     bound = F.array(*(_template(name, pairs, needed, min_dice) for name, pairs, needed in known)) if known else None
-    marks = F.split(F.lit("\n".join(sorted({m for _, pairs, _ in known for m in _marks(pairs, min_dice)[0]}))), "\n")
+    marks = F.split(F.lit("\n".join(sorted({m for _, pairs, needed in known for m in [*needed, *_marks(pairs, min_dice)[0]]}))), "\n")
     single = F.lit(any(len(pairs) == 1 for _, pairs, _ in known))
     kind = "array<struct<dice: double, name: string>>"
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     passages = F.transform(F.array_union(F.split(text, "\n"), F.split(text, r"\n[\x20\t\r]*\n")), lambda p: F.array_distinct(word_pairs(p)))
     # A single word is a pair only where it stands alone.
     noticed = lambda held: F.filter(bound, lambda t: (t["size"] == 1) | (
-        (F.size(held) >= t["least"]) & (F.size(F.array_intersect(held, t["marks"])) >= t["least"])))
+        (F.size(held) >= t["least"]) & (F.size(F.array_except(t["needed"], held)) == 0) & (F.size(F.array_intersect(held, t["marks"])) >= t["least"])))
     # 2 * min / (size + size) must reach the coefficient.
     close = lambda g, t: (2 * F.least(F.size(g), t["size"]) >= min_dice * (F.size(g) + t["size"])) & (F.size(F.array_except(t["needed"], g)) == 0)
     scored = lambda g, some: F.transform(F.filter(some, lambda t: close(g, t)), lambda t: F.struct(
