@@ -125,13 +125,13 @@ def pairs(w):
 def licenses(text):
     """Every line, paragraph and run of as many words as a notice has, against every notice."""
     found, every = set(), words(text or "")
-    notices = [(name, words(n), set().union(*(pairs(words(x)) for x in re.findall("«(.*?)»", n)))) for name, ns in NOTICES.items() for n in ns]
+    notices = [(name, pairs(words(n)), len(words(n)), set().union(*(pairs(words(x)) for x in re.findall("«(.*?)»", n)))) for name, ns in NOTICES.items() for n in ns]
     passages = [words(p) for p in {*(text or "").split("\n"), *re.split(r"\n[ \t\r]*\n", text or "")}]
-    for length in {len(w) for _, w, _ in notices}:
+    for length in {n for _, _, n, _ in notices}:
         passages += [every[max(0, i):i + length] for i in range(1 - length, len(every))]
     for p in {tuple(p) for p in passages if p}:
         held = pairs(p)
-        score = [(2 * len(held & pairs(w)) / (len(held) + len(pairs(w))), name) for name, w, needed in notices if needed <= held]
+        score = [(2 * len(held & w) / (len(held) + len(w)), name) for name, w, _, needed in notices if needed <= held]
         found |= {n for s, n in score if s >= 0.8 and s == max(score)[0]}
     return sorted(found)
 
