@@ -1,16 +1,17 @@
-"""Score texts with a word-pair language model smoothed by deleted interpolation.
+"""Score texts with a three-word language model smoothed by deleted interpolation.
 
-The probability of a word after another mixes three estimates: the pair's
-share of what followed the first word, the second word's share of all words,
-and an equal share for every known word and one unknown.  How far each is
-trusted depends on how often the first word was seen, and is learned by
-expectation-maximisation on all training documents, each taken out of the
-counts while it is predicted.
+The probability of a word mixes four estimates: its share of what followed the
+two words before it, its share of what followed the one word before it, its
+share of all words, and an equal share for every known word and one unknown.
+One occurrence is deleted from every count, so no text vouches for itself: a
+passage is likely only if the corpus holds it elsewhere too.  How far each
+estimate is trusted depends on how often the longest known context was seen,
+and is learned by expectation-maximisation on all training documents.
 
 Counts grow with the corpus and are never broadcast.  Documents are packed
-into blocks; each block asks for the corpus counts of its distinct words and
-pairs, groups of a bounded number of keys add them up, and the answers go back
-to the blocks.  A word that makes up much of the corpus is one key per block.
+into blocks; each block asks for the corpus counts of its distinct words, pairs
+and triples, groups of a bounded number of keys add them up, and the answers go
+back to the blocks.  A word that makes up much of the corpus is one key per block.
 """
 
 from __future__ import annotations
@@ -30,10 +31,11 @@ from pricelens.session import ship_package
 from pricelens.sources.tables import read_table
 
 END = np.uint64(0x51ED270B9F6C4E2D)
-BLOCK_BYTES = 8 << 20
-GROUP_KEYS = 3_000_000
-BUCKETS = 64
-NONE = -(1 << 20)
+RUNS = ("words", "pairs", "triples")
+BLOCK_BYTES = 16 << 20
+GROUP_KEYS = 2_000_000
+BUCKETS = 128
+LEVELS = 128
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -76,69 +78,70 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """An unpacked block with its distinct word pairs, in the order of their
-    48-bit keys, and each token's pair."""
-
-    def __init__(self, row: dict):
-        self.ids, self.held, self.sizes = row["ids"], unpack(row["held"]).astype(bool), unpack(row["sizes"]).astype(np.int64)
-        self.words, self.tokens = unpack_sorted(row["words"]), unpack(row["tokens"]).astype(np.int64)
-        end = int(np.searchsorted(self.words, END))
-        self.before = np.concatenate([[end], self.tokens[:-1]])
-        codes, pair = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
-        first, second = np.divmod(codes, len(self.words))
-        keys = mix(mix(self.words[first]) + self.words[second]) >> np.uint64(16)
-        order = np.argsort(keys, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.keys, self.pair = keys[order], place[pair]
-        self.learned = np.repeat(~self.held, self.sizes)
-
-
-def _ask(groups: int):
+    """An unpacked block.  For words, pairs and triples, ``keys`` holds the
+    hashes of the distinct ones in ascending order, and ``at`` the one that
+    ends at each token."""
+
+    def __init__(self, row: dict, bits: int):
+        sizes, held = unpack(row["sizes"]).astype(np.int64), unpack(row["held"]).astype(bool)
+        self.learned = np.repeat(~held, sizes)
+        words, tokens = unpack_sorted(row["words"]), unpack(row["tokens"]).astype(np.int64)
+        self.keys, self.at = [words], [tokens]
+        for _ in RUNS[1:]:
+            # A text follows an end, as does the block: its last token is one.
+            before = self.keys[-1][np.roll(self.at[-1], 1)]
+            keys, at = np.unique(mix(mix(before) + words[tokens]) >> np.uint64(64 - bits), return_inverse=True)
+            self.keys.append(keys)
+            self.at.append(at)
+
+
+def _ask(groups: int, bits: int):
     """Send every block's keys, with their counts in its training documents,
-    to the groups that add them up."""
-
-    def cuts(top: np.ndarray) -> np.ndarray:
-        return np.searchsorted(top * np.uint64(groups) >> np.uint64(32), np.arange(groups + 1))
+    to the groups that add them up; a group without a key gets no row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
-                b = Block(row)
+                b = Block(row, bits)
+                edges = [np.searchsorted((keys >> np.uint64(width - 32)) * np.uint64(groups) >> np.uint64(32), np.arange(groups + 1))
+                         for keys, width in zip(b.keys, (64, bits, bits), strict=True)]
+                filled = np.flatnonzero(sum(np.diff(e) for e in edges))
                 parts = []
-                for keys, at, shift in ((b.words, b.tokens, 32), (b.keys, b.pair, 16)):
-                    counts, edges = np.bincount(at[b.learned], minlength=len(keys)), cuts(keys >> np.uint64(shift))
-                    parts += [[f(x[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)] for f, x in ((pack_sorted, keys), (pack, counts))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(groups)), pa.array(np.full(groups, row["block"])), *(pa.array(p, pa.binary()) for p in parts)],
-                    names=["group", "block", "words", "word_counts", "pairs", "pair_counts"])
+                for keys, at, e in zip(b.keys, b.at, edges, strict=True):
+                    counts = np.bincount(at[b.learned], minlength=len(keys))
+                    parts += [pa.array([f(x[e[g]:e[g + 1]]) for g in filled], pa.binary()) for f, x in ((pack_sorted, keys), (pack, counts))]
+                yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(np.full(len(filled), row["block"])), *parts],
+                                                 names=["group", "block", *(n for r in RUNS for n in (r, f"{r}_counts"))])
 
     return run
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
     """Corpus counts of all keys of a group, for each block that asked."""
-    answers, known = [], 0
-    for name in ("word", "pair"):
-        keys = [unpack_sorted(x) for x in asked[f"{name}s"].to_pylist()]
+    answers, vocabulary = {}, np.zeros(asked.num_rows, np.int64)
+    for name in RUNS:
+        keys = [unpack_sorted(x) for x in asked[name].to_pylist()]
         counts = np.concatenate([unpack(x) for x in asked[f"{name}_counts"].to_pylist()])
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(at, counts, len(distinct)).astype(np.int64)
-        known = known if name == "pair" else int((total > 0).sum())
-        answers.append([pack(x) for x in np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])])
-    vocabulary = np.zeros(asked.num_rows, np.int64)
-    vocabulary[0] = known
-    return pa.table({"block": asked["block"], "group": asked["group"], "word_total": pa.array(answers[0], pa.binary()),
-                     "pair_total": pa.array(answers[1], pa.binary()), "vocabulary": vocabulary})
+        if name == "words":
+            vocabulary[0] = (total > 0).sum()
+        answers[name] = pa.array([pack(x) for x in np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])], pa.binary())
+    return pa.table({"block": asked["block"], "group": asked["group"], **answers, "vocabulary": vocabulary})
+
+
+def _look_up(bits: int):
+    """A block's texts with, per token, the corpus counts of the word, pair and
+    triple that end there."""
 
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        b, answers = Block(block.to_pylist()[0], bits), answers.sort_by("group")
+        counts = {name: pa.array([pack(np.concatenate([unpack(x) for x in answers[name].to_pylist()])[at])], pa.binary())
+                  for name, at in zip(RUNS, b.at, strict=True)}
+        return pa.table({**{c: block[c] for c in ("ids", "held", "sizes")}, **counts, "vocabulary": [sum(answers["vocabulary"].to_pylist())]})
 
-def _counts(block: pa.Table, answers: pa.Table) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
-    """A block with, per token, the corpus counts of the pair, of the word
-    before and of the word itself."""
-    b, answers = Block(block.to_pylist()[0]), answers.sort_by("group")
-    word, pair = (np.concatenate([unpack(x) for x in answers[c].to_pylist()]).astype(np.int64) for c in ("word_total", "pair_total"))
-    return b, pair[b.pair], word[b.before], word[b.tokens]
+    return run
 
 
 def bucket(seen: np.ndarray) -> np.ndarray:
@@ -146,62 +149,70 @@ def bucket(seen: np.ndarray) -> np.ndarray:
     return np.frexp(seen.astype(float))[1]
 
 
-def _repeats(doc: np.ndarray, item: np.ndarray) -> np.ndarray:
-    """For every token, how often its document holds the same item."""
-    _, at, n = np.unique(doc * (item.max() + 1) + item, return_inverse=True, return_counts=True)
-    return n[at]
+def _estimates(row: dict, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per token, the bucket of its context and its shares of what followed two
+    words, of what followed one, and of all words, one occurrence deleted.
+    Buckets from 64 are for contexts of two words."""
+    sizes = unpack(row["sizes"]).astype(np.int64)
+    word, pair, triple = (np.maximum(unpack(row[name]).astype(np.int64) - 1, 0) for name in RUNS)
+    one, two = np.roll(word, 1), np.roll(pair, 1)
+    two[np.cumsum(sizes) - sizes] = 0  # a text's first word has only its start before it
+    shares = np.stack([np.where(two > 0, triple, 0) / np.maximum(two, 1), pair / np.maximum(one, 1), word / max(total - 1, 1)], 1)
+    return np.where(two > 0, 64 + bucket(two), bucket(one)), shares
 
 
 def _cells(total: int, vocabulary: int):
-    """Count training tokens by context bucket and by how their estimates,
-    without their own document, compare with an equal share.  The comparison is
-    rounded to a quarter of a binary order, which keeps the table small."""
+    """Count training tokens by context bucket and by how their estimates
+    compare with an equal share.  The comparison is rounded to powers of two,
+    so the number of cells grows only with the logarithm of the corpus."""
 
-    def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        value = part * (vocabulary + 1) / np.maximum(whole, 1)
-        return np.where(value > 0, np.rint(4 * np.log2(np.where(value > 0, value, 1))), NONE).astype(np.int64)
-
-    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        b, pair, before, word = _counts(block, answers)
-        doc = np.repeat(np.arange(len(b.sizes)), b.sizes)
-        pair, before, word = ((x - _repeats(doc, at))[b.learned] for x, at in ((pair, b.pair), (before, b.before), (word, b.tokens)))
-        rest = total - b.sizes[doc][b.learned]
-        cells, n = np.unique(np.stack([bucket(before), ratio(pair, before), ratio(word, rest)], 1), axis=0, return_counts=True)
-        return pa.table({"bucket": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": n.astype(np.int64)})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            learned = np.repeat(unpack(row["held"]) == 0, unpack(row["sizes"]).astype(np.int64))
+            cell, shares = _estimates(row, total)
+            for share in shares.T:
+                ratio = np.rint(np.log2(np.where(share > 0, share, 1) * (vocabulary + 1))) + LEVELS // 2
+                cell = cell * LEVELS + np.where(share > 0, np.clip(ratio, 1, LEVELS - 1), 0).astype(np.int64)
+            cells, n = np.unique(cell[learned], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
     return run
 
 
 def learn_weights(cells: np.ndarray, rounds: int = 80) -> np.ndarray:
-    """Mixture weights (pair, word, equal share) per context bucket by
-    expectation-maximisation over rows of (bucket, pair, word, n).  A bucket
-    with few tokens leans on the weights of all; without any token only the
-    equal share counts."""
+    """Mixture weights (triple, pair, word, equal share) per context bucket by
+    expectation-maximisation over rows of (cell, n).  A bucket with few tokens
+    leans on the weights of all; without any token only the equal share counts."""
     if not len(cells):
-        return np.tile([0.0, 0.0, 1.0], (BUCKETS, 1))
-    shares = np.stack([np.where(cells[:, k] == NONE, 0, 2.0 ** (np.maximum(cells[:, k], -4000) / 4)) for k in (1, 2)] + [np.ones(len(cells))], 1)
-    at, n = cells[:, 0], cells[:, 3].astype(float)
-    weights = np.full((BUCKETS, 3), 1 / 3)
+        return np.tile([0.0, 0.0, 0.0, 1.0], (BUCKETS, 1))
+    levels = np.stack([cells[:, 0] // LEVELS ** k % LEVELS for k in (2, 1, 0)], 1)
+    shares = np.concatenate([np.where(levels == 0, 0, 2.0 ** (levels - LEVELS // 2)), np.ones((len(cells), 1))], 1)
+    at, n = cells[:, 0] // LEVELS ** 3, cells[:, 1].astype(float)
+    weights = np.full((BUCKETS, 4), 1 / 4)
     for _ in range(rounds):
         part = weights[at] * shares
         part *= (n / part.sum(1))[:, None]
-        found = np.stack([np.bincount(at, part[:, k], BUCKETS) for k in range(3)], 1)
-        weights = found + 2 * (found.sum(0) + 1e-3) / (found.sum() + 3e-3)
-        weights[0, 0] = 0
+        found = np.stack([np.bincount(at, part[:, k], BUCKETS) for k in range(4)], 1)
+        weights = found + 2 * (found.sum(0) + 1e-3) / (found.sum() + 4e-3)
+        weights[:65, 0] = 0
+        weights[0, 1] = 0
         weights /= weights.sum(1, keepdims=True)
     return weights
 
 
 def _score(weights: np.ndarray, total: int, vocabulary: int):
-    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        b, pair, before, word = _counts(block, answers)
-        mixed = weights[bucket(before)]
-        p = mixed[:, 0] * pair / np.maximum(before, 1) + mixed[:, 1] * word / max(total, 1) + mixed[:, 2] / (vocabulary + 1)
-        starts = np.cumsum(b.sizes) - b.sizes
-        add = lambda x: np.add.reduceat(x, starts)
-        return pa.table({"_id": pa.array(b.ids, block["ids"].type.value_type), "held_out": b.held, "n_tokens": b.sizes, "n_known": add((word > 0).astype(np.int64)),
-                         "train_tokens": np.full(len(starts), total), "base_score": add(np.log10((word + 1) / (total + vocabulary + 1))),
-                         "score": add(np.log10(p))})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                at, shares = _estimates(row, total)
+                mixed, word, sizes = weights[at], unpack(row["words"]).astype(np.int64), unpack(row["sizes"]).astype(np.int64)
+                p = (mixed[:, :3] * shares).sum(1) + mixed[:, 3] / (vocabulary + 1)
+                add = lambda x: pa.array(np.add.reduceat(x, np.cumsum(sizes) - sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["ids"], batch.schema.field("ids").type.value_type), pa.array(unpack(row["held"]).astype(bool)), pa.array(sizes),
+                     add((word > 0).astype(np.int64)), pa.array(np.full(len(sizes), total)), add(np.log10((word + 1) / (total + vocabulary + 1))), add(np.log10(p))],
+                    names=["_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return run
 
@@ -223,15 +234,17 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                                      "n_tokens bigint, n_train bigint"))
     size = blocks.agg(F.sum("n_tokens").alias("n"), F.sum("n_train").alias("train")).first()
     total, groups = size.train or 0, int((size.n or 0) // group_keys) + 1
-    asked = blocks.mapInArrow(_ask(groups), "group bigint, block bigint, words binary, word_counts binary, pairs binary, pair_counts binary")
-    answers = settled(asked.groupBy("group").applyInArrow(_add_up, "block bigint, group bigint, word_total binary, pair_total binary, vocabulary bigint"))
-    vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
-    cells = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-             .applyInArrow(_cells(total, vocabulary), "bucket bigint, pair bigint, word bigint, n bigint")
-             .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect())
-    weights = learn_weights(np.array(sorted(tuple(c) for c in cells), np.int64).reshape(-1, 4))
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(weights, total, vocabulary), f"_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    bits = 36 + max(6, groups.bit_length())  # as many for the keys of one group, however large the corpus
+    binary = lambda *names: ", ".join(f"{n} binary" for n in names)
+    asked = blocks.mapInArrow(_ask(groups, bits), "group bigint, block bigint, " + binary(*(n for r in RUNS for n in (r, f"{r}_counts"))))
+    answers = asked.groupBy("group").applyInArrow(_add_up, f"block bigint, group bigint, {binary(*RUNS)}, vocabulary bigint")
+    counted = settled(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _look_up(bits), f"ids array<{kind}>, {binary('held', 'sizes', *RUNS)}, vocabulary bigint"))
+    vocabulary = counted.agg(F.sum("vocabulary")).first()[0] or 0
+    cells = counted.mapInArrow(_cells(total, vocabulary), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    weights = learn_weights(np.array(sorted(tuple(c) for c in cells), np.int64).reshape(-1, 2))
+    scored = counted.mapInArrow(_score(weights, total, vocabulary), f"_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, "
+                                "train_tokens bigint, base_score double, score double")
     return scored.withColumnRenamed("_id", id_col)
 
 
