@@ -50,7 +50,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     keys = list(keys)
     staging = f"{path}_staging/batch={batch_id}"
     if not _exists(spark, staging + "/_SUCCESS"):
-        upd = updates.withColumn("_bucket", bucket_of(keys, n_buckets))
+        # Kept while it is merged: it is read three times, and a streaming
+        # aggregate would go through its state for each.
+        upd = updates.withColumn("_bucket", bucket_of(keys, n_buckets)).persist()
         existing = read_table(spark, path)
         if existing is None:
             merged = upd
@@ -58,7 +60,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
             touched = upd.select("_bucket").distinct()
             old = existing.join(F.broadcast(touched), "_bucket", "left_semi")
             merged = old.join(upd.select(*keys), keys, "left_anti").unionByName(upd)
-        merged.write.mode("overwrite").parquet(staging)
+        # One task per bucket, so that a bucket gets one file, not one from every task.
+        merged.repartition("_bucket").write.mode("overwrite").parquet(staging)
+        upd.unpersist()
     staged = spark.read.parquet(staging)
     # Replace only the bucket partitions present in the staged rows.
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -17,5 +17,5 @@ def fetch_status_stream(spark: SparkSession, folder: str, log_source: str | None
     # A glob, because a file stream source watches folders, not single files.
     source = log_source or table_path(folder, "fetch_log") + "*"
     table = fresh_path(spark, "fetch_status_stream")
-    fetch_status.run(spark, source, table, table + "_checkpoint", max_files_per_trigger=1)
+    fetch_status.run(spark, source, table, table + "_checkpoint")
     return fetch_status.read_status(spark, table)

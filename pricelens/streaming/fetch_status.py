@@ -27,12 +27,20 @@ from pricelens.sources.tables import FETCH_LOG_SCHEMA
 STATUS_COLUMNS = ["split", "filename", "url", "status", "bytes", "attempted_at", "n_attempts", "on_disk"]
 
 
+# Every batch has a fixed cost and rewrites the buckets it touches, so batches
+# are cut by size: many small log files are taken together.
+BATCH_BYTES = 1 << 30
+
+
 def status_stream(spark: SparkSession, log_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming aggregate: one row per (split, filename) with the latest
-    attempt (ties: larger attempt_id) and the number of distinct attempts."""
+    attempt (ties: larger attempt_id) and the number of distinct attempts.
+    Batches hold about ``BATCH_BYTES`` of log files, or so many files."""
     reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     log = reader.parquet(log_folder)
     attempts = log.dropDuplicates(["attempt_id"])
     return attempts.groupBy(*STATUS_KEYS).agg(

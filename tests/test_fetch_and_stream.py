@@ -61,3 +61,15 @@ def test_stream_equals_batch_across_restart(spark, sf001):
     got = [tuple(r) for r in streamed.collect()]
     expected = [tuple(r) for r in batch.collect()]
     assert len(got) == len(set(got)) and set(got) == set(expected)
+
+
+def test_small_log_files_share_a_batch(spark, sf001):
+    from pricelens.plans.streams import fetch_status_stream
+
+    log = spark.read.parquet(f"{sf001}/fetch_log.parquet").limit(40)
+    source = tempfile.mkdtemp(prefix="log-files-")
+    log.repartition(6).write.mode("append").parquet(source)
+    status = fetch_status_stream(spark, sf001, log_source=source)
+    table = status.inputFiles()[0].removeprefix("file://").split("/_bucket=")[0]
+    assert [f for f in os.listdir(table + "_staging") if f.startswith("batch=")] == ["batch=0"]
+    assert status.agg({"n_attempts": "sum"}).first()[0] == spark.read.parquet(source).select("attempt_id").distinct().count()
