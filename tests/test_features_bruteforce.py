@@ -106,3 +106,15 @@ def test_coverage_and_joins(spark, folder):
     assert len(att) == len(p) and set(att[att.embedding.notna()].sample_id) == ids & set(p.sample_id)
     joined = vectors.join_catalog_embeddings(spark, folder).toPandas()
     assert set(zip(joined.split, joined.sample_id)) == {(s, i) for s, i in zip(p.split, p.sample_id) if i in ids}
+
+
+def test_words_are_weighed_where_they_are(spark):
+    from pyspark.sql import functions as F
+    from pricelens.operators.vocab import weigh_tokens
+
+    rarity = spark.createDataFrame([("salsa", 1.5), ("verde", 4.0)], "token string, idf double")
+    texts = spark.createDataFrame([(1, ["salsa", "new", "verde", "salsa"]), (2, []), (3, ["new"]), (4, ["verde"])], "id int, tokens array<string>")
+    weighed = texts.select("id", weigh_tokens(F.col("tokens"), rarity).alias("weights"))
+    assert {r.id: r.weights for r in weighed.collect()} == {1: {"salsa": 0.6, "verde": 0.8}, 2: {}, 3: {}, 4: {"verde": 1.0}}
+    plan = weighed._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
