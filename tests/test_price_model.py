@@ -170,3 +170,14 @@ def test_word_weights_by_hand(spark, catalog):
     rows = {r.sample_id: r.weights for r in features.tfidf_features(spark, catalog).where("split = 'test'").collect()}
     assert rows[1002] == {} and sum(w * w for w in rows[1000].values()) == pytest.approx(1)
     assert rows[1000]["saffron"] > rows[1000]["plain"] > rows[1000]["tea"]
+
+
+def test_texts_read_beforehand_give_the_same_features(spark):
+    # Made-up products; one has no image and one an incomplete one.
+    rows = spark.createDataFrame([(1, "Salsa of Maple\nValue: 2.5\nUnit: Ounce", [1.0, 4.0]), (2, "Glaze (Pack of 3)\nUnit: Gram", None),
+                                  (3, "Salsa\nValue: 9", [3.0, None])], "sample_id long, catalog_content string, embedding array<float>")
+    read = FE.read_texts(rows, ["of"])
+    assert "catalog_content" not in read.columns
+    found = [FE.ProductFeatures(stopWords=["of"]).fit(r).transform(r).select("sample_id", "tokens", "unit", "features").orderBy("sample_id").collect()
+             for r in (rows, read)]
+    assert found[0] == found[1] and found[0][0].tokens == ["salsa", "maple", "value", "unit", "ounce"]
