@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import features as FE
+from pricelens.operators import linear_fit as LF
 from pricelens.operators import price_model as PM
 from pricelens.operators import vocab as V
 from pricelens.operators.vector_stats import filled_quantiles
@@ -95,6 +96,32 @@ def test_absolute_error_falls_with_every_round(spark):
     assert all(b.train_loss <= a.train_loss + 1e-3 for a, b in zip(history, history[1:]))
 
 
+def test_steps_of_many_blocks_end_at_the_exact_solution(spark):
+    from pyspark.ml.linalg import Vectors
+    rng = np.random.default_rng(3)
+    x = rng.random((2000, 5)) * (rng.random((2000, 5)) < 0.5)
+    y = x @ [1.0, -2.0, 0.5, 3.0, 0.0] + 4 + rng.normal(0, 0.1, 2000)
+    vectors = [Vectors.sparse(5, np.flatnonzero(v), v[v != 0]) if i % 2 else Vectors.dense(v) for i, v in enumerate(x)]
+    rows = spark.createDataFrame(list(zip(vectors, map(float, y))), ["x", "label"]).repartition(4).select(F.unwrap_udt("x").alias("x"), "label")
+    weights = np.zeros(6)
+    for _ in range(5):
+        weights = LF.improve(rows, 2000, weights, 0.1, np.ones_like)
+    ones = np.column_stack([x, np.ones(2000)])
+    exact = np.linalg.solve(ones.T @ ones / 2000 + np.diag([0.1] * 5 + [0]), ones.T @ y / 2000)
+    assert weights == pytest.approx(exact, abs=1e-4)
+
+
+def test_a_round_takes_few_passes(spark):
+    """Passes over the rows don't grow with the number of weights."""
+    from pyspark.ml.linalg import Vectors
+    rng = np.random.default_rng(4)
+    inputs = spark.createDataFrame([("train", Vectors.dense(v), float(v.sum())) for v in rng.random((300, 60))], ["role", "x", "label"])
+    spark.sparkContext.setJobGroup("one round", "one round")
+    PM.fit_rounds(inputs, tempfile.mkdtemp(), PM.FitSettings(rounds=1, penalty=1e-6))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one round")) < 20
+
+
 def test_importance_and_folds(spark, catalog):
     shares = {r.modality: r.contribution for r in training.modality_importance(spark, catalog).collect()}
     assert sum(shares.values()) == pytest.approx(1) and shares["structured"] > shares["image"]
