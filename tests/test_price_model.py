@@ -122,6 +122,25 @@ def test_a_round_takes_few_passes(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one round")) < 20
 
 
+def test_more_rounds_do_not_prepare_rows_again(spark):
+    from pyspark.ml.feature import VectorAssembler
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(value):
+        prepared.add(1)
+        return value
+
+    rows = spark.range(200).select(F.when(F.col("id") % 4 == 0, "validation").otherwise("train").alias("role"),
+                                   noted(F.col("id") / 100).alias("a"), (F.col("id") / 50).alias("label"))
+    inputs, seen = VectorAssembler(inputCols=["a"], outputCol="x").transform(rows), []
+    for rounds in (1, 4):
+        before = prepared.value
+        assert len(PM.fit_rounds(inputs, tempfile.mkdtemp(), PM.FitSettings(rounds=rounds, patience=9, penalty=1e-6))) == rounds
+        seen.append(prepared.value - before)
+    assert seen[0] == seen[1] > 0
+
+
 def test_importance_and_folds(spark, catalog):
     shares = {r.modality: r.contribution for r in training.modality_importance(spark, catalog).collect()}
     assert sum(shares.values()) == pytest.approx(1) and shares["structured"] > shares["image"]
