@@ -36,6 +36,8 @@ BLOCK_BYTES = 16 << 20
 GROUP_KEYS = 2_000_000
 BUCKETS = 128
 LEVELS = 128
+# Of a word's hash: enough to tell a hundred million words apart, and a byte less to write than all.
+WORD_BITS = 56
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -60,20 +62,26 @@ def unpack_sorted(blob: bytes) -> np.ndarray:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack documents into blocks: the sorted hashes of their distinct words,
-    and every word, and the end of every text, as an index into them."""
+    how often each occurs, and every word, and the end of every text, as its
+    place among them by falling frequency: most places are small and pack well."""
     number = TaskContext.get().partitionId() << 32
     for whole in batches:
         for batch in slices(whole, "_text", BLOCK_BYTES):
             h, off = hash_words(batch.column("_text"))
-            words, tokens = np.unique(np.insert(h, off[1:], END), return_inverse=True)
+            h = np.insert(h, off[1:], END)  # blocks are large: no array is held longer than needed
+            h >>= np.uint64(64 - WORD_BITS)
+            words, tokens = np.unique(h, return_inverse=True)
+            del h
+            often = np.bincount(tokens)
+            tokens = np.argsort(np.argsort(-often, kind="stable"), kind="stable")[tokens]
             sizes = np.diff(off) + 1
             held = np.asarray(batch.column("_held").to_pylist(), bool)
             column = lambda x, kind: pa.array([x], kind)
             yield pa.RecordBatch.from_arrays(
                 [column(number, pa.int64()), column(batch.column("_id").to_pylist(), pa.list_(batch.column("_id").type)),
                  column(pack(held), pa.binary()), column(pack(sizes), pa.binary()), column(pack_sorted(words), pa.binary()),
-                 column(pack(tokens), pa.binary()), column(len(tokens), pa.int64()), column(int(sizes[~held].sum()), pa.int64())],
-                names=["block", "ids", "held", "sizes", "words", "tokens", "n_tokens", "n_train"])
+                 column(pack(often), pa.binary()), column(pack(tokens), pa.binary()), column(len(tokens), pa.int64()), column(int(sizes[~held].sum()), pa.int64())],
+                names=["block", "ids", "held", "sizes", "words", "often", "tokens", "n_tokens", "n_train"])
             number += 1
 
 
@@ -85,7 +93,8 @@ class Block:
     def __init__(self, row: dict, bits: int):
         sizes, held = unpack(row["sizes"]).astype(np.int64), unpack(row["held"]).astype(bool)
         self.learned = np.repeat(~held, sizes)
-        words, tokens = unpack_sorted(row["words"]), unpack(row["tokens"]).astype(np.int64)
+        words, by_frequency = unpack_sorted(row["words"]), np.argsort(-unpack(row["often"]).astype(np.int64), kind="stable")
+        tokens = by_frequency[unpack(row["tokens"]).astype(np.int64)]
         self.keys, self.at = [words], [tokens]
         for _ in RUNS[1:]:
             # A text follows an end, as does the block: its last token is one.
@@ -105,7 +114,7 @@ def _ask(groups: int, bits: int):
                 row = batch.slice(k, 1).to_pylist()[0]
                 b = Block(row, bits)
                 edges = [np.searchsorted((keys >> np.uint64(width - 32)) * np.uint64(groups) >> np.uint64(32), np.arange(groups + 1))
-                         for keys, width in zip(b.keys, (64, bits, bits), strict=True)]
+                         for keys, width in zip(b.keys, (WORD_BITS, bits, bits), strict=True)]
                 filled = np.flatnonzero(sum(np.diff(e) for e in edges))
                 parts = []
                 for keys, at, e in zip(b.keys, b.at, edges, strict=True):
@@ -230,7 +239,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"), F.coalesce(held_out, F.lit(False)).alias("_held"))
     kind = rows.schema["_id"].dataType.simpleString()
-    blocks = settled(rows.mapInArrow(_encode, f"block bigint, ids array<{kind}>, held binary, sizes binary, words binary, tokens binary, "
+    blocks = settled(rows.mapInArrow(_encode, f"block bigint, ids array<{kind}>, held binary, sizes binary, words binary, often binary, tokens binary, "
                                      "n_tokens bigint, n_train bigint"))
     size = blocks.agg(F.sum("n_tokens").alias("n"), F.sum("n_train").alias("train")).first()
     total, groups = size.train or 0, int((size.n or 0) // group_keys) + 1

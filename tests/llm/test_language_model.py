@@ -111,3 +111,14 @@ def test_rows_asked_grow_with_the_text():
 def test_better_than_counts_on_held_out_texts(spark, data_root):
     rows = lm.document_scores(spark, f"{data_root}/sf0.1").where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]
+
+
+def test_frequent_words_take_little_room(spark):
+    """Made-up words, few of them frequent, as in real text."""
+    words = np.random.default_rng(2).zipf(1.3, 200_000) % 50_000
+    rows = spark.createDataFrame([(1, " ".join(f"w{w}" for w in words), False)], "_id bigint, _text string, _held boolean")
+    block = rows.mapInArrow(lm._encode, "block bigint, ids array<bigint>, held binary, sizes binary, words binary, often binary, tokens binary, "
+                            "n_tokens bigint, n_train bigint").first().asDict()
+    read = lm.Block(block, 42)
+    assert sorted(np.bincount(read.at[0])) == sorted([1, *np.unique(words, return_counts=True)[1]])
+    assert len(block["tokens"]) + len(block["often"]) < 0.9 * len(lm.pack(read.at[0]))
