@@ -36,8 +36,9 @@ BLOCK_BYTES = 16 << 20
 GROUP_KEYS = 2_000_000
 BUCKETS = 128
 LEVELS = 128
-# Of a word's hash: enough to tell a hundred million words apart, and a byte less to write than all.
-WORD_BITS = 56
+# The part of a word's hash that is kept: enough to tell a hundred million words
+# apart, and the last byte, always 0, takes no room once packed.
+WORD_MASK = np.uint64(2 ** 64 - 2 ** 8)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -69,7 +70,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(whole, "_text", BLOCK_BYTES):
             h, off = hash_words(batch.column("_text"))
             h = np.insert(h, off[1:], END)  # blocks are large: no array is held longer than needed
-            h >>= np.uint64(64 - WORD_BITS)
+            h &= WORD_MASK
             words, tokens = np.unique(h, return_inverse=True)
             del h
             often = np.bincount(tokens)
@@ -93,8 +94,9 @@ class Block:
     def __init__(self, row: dict, bits: int):
         sizes, held = unpack(row["sizes"]).astype(np.int64), unpack(row["held"]).astype(bool)
         self.learned = np.repeat(~held, sizes)
-        words, by_frequency = unpack_sorted(row["words"]), np.argsort(-unpack(row["often"]).astype(np.int64), kind="stable")
-        tokens = by_frequency[unpack(row["tokens"]).astype(np.int64)]
+        words, tokens = unpack_sorted(row["words"]), unpack(row["tokens"]).astype(np.int64)
+        if "often" in row:  # then tokens are places by falling frequency
+            tokens = np.argsort(-unpack(row["often"]).astype(np.int64), kind="stable")[tokens]
         self.keys, self.at = [words], [tokens]
         for _ in RUNS[1:]:
             # A text follows an end, as does the block: its last token is one.
@@ -114,7 +116,7 @@ def _ask(groups: int, bits: int):
                 row = batch.slice(k, 1).to_pylist()[0]
                 b = Block(row, bits)
                 edges = [np.searchsorted((keys >> np.uint64(width - 32)) * np.uint64(groups) >> np.uint64(32), np.arange(groups + 1))
-                         for keys, width in zip(b.keys, (WORD_BITS, bits, bits), strict=True)]
+                         for keys, width in zip(b.keys, (64, bits, bits), strict=True)]
                 filled = np.flatnonzero(sum(np.diff(e) for e in edges))
                 parts = []
                 for keys, at, e in zip(b.keys, b.at, edges, strict=True):
