@@ -8,7 +8,6 @@ second engine without restating these rules by hand.
 
 from __future__ import annotations
 
-from pricelens.functions.attributes import VALID_DECIMAL
 from pricelens.functions.prices import DECIMAL_PATTERN
 from pricelens.functions.text import NOT_WS, WORD_RUN, WS
 
