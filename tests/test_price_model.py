@@ -227,3 +227,23 @@ def test_texts_read_beforehand_give_the_same_features(spark):
     found = [FE.ProductFeatures(stopWords=["of"]).fit(r).transform(r).select("sample_id", "tokens", "unit", "features").orderBy("sample_id").collect()
              for r in (rows, read)]
     assert found[0] == found[1] and found[0][0].tokens == ["salsa", "maple", "value", "unit", "ounce"]
+
+
+def test_settled_weights_end_a_fit(spark):
+    """Once rounds no longer move the weights, those that follow bring nothing, so the fit ends."""
+    from pyspark.ml.linalg import Vectors
+    rng = np.random.default_rng(5)
+    rows = [("validation" if i % 5 == 0 else "train", Vectors.dense(v), float(v.sum() + rng.laplace(0, 0.3))) for i, v in enumerate(rng.random((400, 3)))]
+    history = PM.fit_rounds(spark.createDataFrame(rows, ["role", "x", "label"]), tempfile.mkdtemp(), PM.FitSettings(rounds=60, patience=50, penalty=1e-3))
+    assert history[-1].model == history[-2].model and history[-1].val_smape == history[-2].val_smape
+    assert [r.round for r in history] == list(range(1, len(history) + 1)) and len({r.model for r in history}) < 40
+
+
+def test_repeated_products_count_once_in_the_price_band(spark):
+    from pricelens.plans.catalog import model_rows
+    from pricelens.sources.tables import TRAIN_SCHEMA
+    folder = tempfile.mkdtemp()
+    # Made-up products: 1 to 101 with their number as price, the last of them fifty times.
+    rows = [(i, f"tea {i}", None, str(i)) for i in [*range(1, 102), *[101] * 49]] + [(200, None, None, "900"), (201, "tea", None, "N/A")]
+    spark.createDataFrame(rows, TRAIN_SCHEMA).write.parquet(folder + "/train_products.parquet")
+    assert sorted(r.sample_id for r in model_rows(spark, folder).collect()) == list(range(2, 101))
